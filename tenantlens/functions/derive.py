@@ -49,7 +49,7 @@ def landed_feed(path: str | Column) -> Column:
 def snapshot_date(path: str | Column) -> Column:
     """Date of the last three folders of a landed path; null if not a valid date."""
     y, m, d = (_path_part(path, g) for g in (2, 3, 4))
-    return F.try_to_date(F.concat_ws("-", y, m, d), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd")
 
 
 def snapshot_parts(path: str | Column) -> dict[str, Column]:
