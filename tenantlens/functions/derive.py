@@ -6,6 +6,7 @@ they stay inside whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -138,10 +139,8 @@ def json_has_key(text: str | Column, key: str) -> Column:
     (it would be escaped). Text that does not parse never matches.
     """
     canonical = F.to_json(F.try_parse_json(_col(text)))
-    quoted = F.to_json(F.struct(F.lit(key).alias("k")))  # '{"k":"<escaped key>"}'
-    escaped = F.regexp_extract(quoted, r'^\{"k":(".*")\}$', 1)
-    pattern = F.concat(F.lit("[{,]\\Q"), escaped, F.lit("\\E:"))
-    return F.coalesce(canonical.rlike(pattern), F.lit(False))
+    quoted = json.dumps(key, ensure_ascii=False).replace("\\E", "\\E\\\\E\\Q")
+    return F.coalesce(canonical.rlike("[{,]\\Q" + quoted + "\\E:"), F.lit(False))
 
 
 def local_wall_clock(ts: str | Column, zone: str | Column) -> Column:
