@@ -66,7 +66,9 @@ ACTIVITY_SCHEMA = T.StructType([
 # Look-back of a first incremental run, in days.
 FIRST_RUN_LOOKBACK_DAYS = 7
 
-FAILED = ~F.coalesce(F.col("IsSuccess"), F.lit(False))
+def failed() -> Column:
+    """An event counts as failed when IsSuccess is false or unknown."""
+    return ~F.coalesce(F.col("IsSuccess"), F.lit(False))
 
 
 def as_timestamp(value: str | dt.datetime | Column) -> Column:
@@ -158,7 +160,7 @@ def activity_measures(events: DataFrame, by: Sequence[str] = ("Workload", "Artif
         distinct_with_null("WorkspaceId").alias("distinct_workspaces"),
         distinct_with_null("ArtifactId").alias("distinct_artifacts"),
         successful.alias("successful"),
-        F.count_if(FAILED).alias("failed"),
+        F.count_if(failed()).alias("failed"),
         F.count_if(F.coalesce(F.lower("Activity").contains("refresh"), F.lit(False))
                    | F.col("RefreshType").isNotNull()).alias("refresh_activities"),
         F.count_if(F.col("ts") >= at - F.expr("INTERVAL 1 DAY")).alias("last_24h"),
@@ -191,7 +193,7 @@ def activity_trend(events: DataFrame, grain: str = "day") -> DataFrame:
     ev = distinct_events(events, ["UserId", "IsSuccess"]).where(F.col("ts").isNotNull())
     return ev.groupBy(F.date_trunc(unit, "ts").alias("period_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("event_count"),
-        F.count_if(FAILED).cast("bigint").alias("failed_count"),
+        F.count_if(failed()).cast("bigint").alias("failed_count"),
         F.count_distinct("UserId").cast("bigint").alias("user_count"),
     )
 
@@ -246,7 +248,7 @@ def artifact_activity_rollup(events: DataFrame) -> DataFrame:
     rolled = ev.rollup("WorkSpaceName", "ArtifactKind", "ArtifactName").agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).cast("bigint").alias("total_events"),
-        F.count_if(FAILED).cast("bigint").alias("failed_events"),
+        F.count_if(failed()).cast("bigint").alias("failed_events"),
     )
     level = (F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1)
              .when(F.col("gid") == 3, 2).otherwise(3)).cast("int")
@@ -269,8 +271,8 @@ def risk_hotspots(events: DataFrame, k: int = 10) -> DataFrame:
         return counts.orderBy(F.col("metric").desc(), F.col("value").asc()).limit(k) \
             .withColumn("dimension", F.lit(dim))
 
-    parts = ranked("Activity", F.count_if(FAILED), F.col("Activity").isNotNull()) \
-        .unionByName(ranked("UserId", F.count_if(FAILED), F.col("UserId").isNotNull())) \
+    parts = ranked("Activity", F.count_if(failed()), F.col("Activity").isNotNull()) \
+        .unionByName(ranked("UserId", F.count_if(failed()), F.col("UserId").isNotNull())) \
         .unionByName(ranked("ClientIP", F.count(F.lit(1)),
                             F.col("ClientIP").isNotNull() & (F.col("ClientIP") != "")))
     w = F.row_number().over(

@@ -33,6 +33,7 @@ from tenantlens.functions.derive import (
 )
 from tenantlens.operators.reshape import array_fields, drop_blank_keys
 from tenantlens.operators.snapshots import latest_per_key
+from tenantlens.session import checkpoint_root
 from tenantlens.sources.tables import read_table
 
 FULL_SCAN_SUFFIX = ".fullscan.json"
@@ -68,6 +69,17 @@ def current_entries(scans: DataFrame) -> DataFrame:
     return latest_per_key(entries, ["WorkspaceId"], list(ENTRY_ORDER))
 
 
+def materialized_current(scans: DataFrame) -> DataFrame:
+    """Current entries written once to the shared checkpoint folder.
+
+    For jobs that derive many tables from the current entries: each table
+    then reads the checkpointed entries instead of re-running the
+    newest-entry aggregate over every scan, and the lineage is cut there.
+    """
+    checkpoint_root(scans.sparkSession)
+    return current_entries(scans).checkpoint(eager=True)
+
+
 def scan_workspaces(scans: DataFrame) -> DataFrame:
     """One row per workspace per scan file with snapshot date and full-scan flag."""
     return scan_entries(scans).select(
@@ -608,7 +620,8 @@ def filter_catalog(t: Mapping[str, DataFrame], workspace_id: str | None = None,
 # ---------------------------------------------------------------- jobs over a feed root
 
 def _curated(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return curated_catalog(_scans(spark, root))
+    scans = _scans(spark, root)
+    return curated_catalog(scans, materialized_current(scans))
 
 
 def run_scan_workspaces(spark: SparkSession, root: str) -> DataFrame:
@@ -733,7 +746,7 @@ def run_workspace_inventory(spark, root):
 
 def run_model_complexity(spark, root):
     scans = _scans(spark, root)
-    current = current_entries(scans)
+    current = materialized_current(scans)
     return model_complexity(curated_catalog(scans, current), current_datasets(current))
 
 

@@ -111,7 +111,7 @@ def capacity_list(capacities: DataFrame) -> DataFrame:
 
 def capacity_footprint(capacities: DataFrame, scans: DataFrame) -> DataFrame:
     """Current workspaces and their datasets per current capacity (0 when none)."""
-    current = catalog.current_entries(scans)
+    current = catalog.materialized_current(scans)
     ws = catalog.catalog_workspaces(current).select("WorkspaceId", "CapacityId")
     ds = catalog.catalog_datasets(catalog.current_datasets(current)).select("WorkspaceId")
     ws_counts = ws.groupBy("CapacityId").agg(F.count(F.lit(1)).alias("workspace_count"))
