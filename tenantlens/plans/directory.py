@@ -254,10 +254,6 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def run_directory_curation(spark, root):
-    return directory_users(_t(spark, root, "directory_users"))
-
-
 def run_user_licenses(spark, root):
     return user_licenses(_t(spark, root, "directory_users"))
 
