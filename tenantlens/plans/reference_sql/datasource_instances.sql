@@ -10,7 +10,7 @@ WITH files AS (
     SELECT source_file, SnapshotDate, unnest(datasourceInstances) AS i,
            unnest(generate_series(0, len(datasourceInstances) - 1)) AS pos FROM files
 ), c AS (
-    SELECT *, CASE WHEN json_valid(i.connectionDetails) AND json_type(i.connectionDetails) = 'OBJECT'
+    SELECT *, CASE WHEN json_type(CASE WHEN json_valid(i.connectionDetails) THEN i.connectionDetails END) = 'OBJECT'
                    THEN i.connectionDetails END AS obj
     FROM i WHERE i.datasourceId IS NOT NULL AND i.datasourceId <> ''
     QUALIFY row_number() OVER (PARTITION BY i.datasourceId ORDER BY SnapshotDate DESC, source_file DESC, pos DESC) = 1
