@@ -26,6 +26,7 @@ from tenantlens.functions.derive import (
     utc_timestamp,
 )
 from tenantlens.operators.reshape import conform, flatten, flatten_structs
+from tenantlens.operators.snapshots import latest_per_key
 from tenantlens.sources.tables import read_table
 
 # The 31 reported audit-event columns and their types, in report order.
@@ -88,11 +89,15 @@ def distinct_events(events: DataFrame, columns: Sequence[str] = (),
                     time_col: str | None = "CreationTime") -> DataFrame:
     """One row per event ``Id`` with only the requested raw columns, plus ``ts``.
 
-    ``ts`` is the parsed UTC time of ``time_col`` (null when it does not parse).
+    Copies of an event normally agree. Where rows sharing an Id differ, the
+    row kept is the one from the latest landing file, then the greatest by the
+    requested columns in name order (null lowest): a deterministic choice,
+    independent of partitioning. ``ts`` is the parsed UTC time of
+    ``time_col`` (null when it does not parse).
     """
-    cols = ["Id", *[c for c in columns if c != "Id"]]
-    out = events.select(*cols, *( [time_col] if time_col and time_col not in cols else []))
-    out = out.dropDuplicates(["Id"])
+    cols = sorted({c for c in columns if c != "Id"} | ({time_col} if time_col else set()))
+    picked = latest_per_key(events.select("Id", "source_file", *cols), ["Id"], ["source_file", *cols])
+    out = picked.drop("source_file")
     if time_col:
         out = out.withColumn("ts", utc_timestamp(time_col))
     return out
@@ -363,8 +368,9 @@ def activity_slice(events: DataFrame, start, end,
     cond = ts.between(as_timestamp(start), as_timestamp(end))
     for col, allowed in values.items():
         cond = cond & F.col(col).isin(list(allowed))
-    picked = events.where(cond).select("Id", ts.alias("CreationTime"), *SLICE_COLUMNS)
-    return picked.dropDuplicates(["Id"])
+    kept = events.where(cond).select("Id", "source_file", "CreationTime", *SLICE_COLUMNS)
+    picked = latest_per_key(kept, ["Id"], ["source_file", *sorted(["CreationTime", *SLICE_COLUMNS])])
+    return picked.select("Id", ts.alias("CreationTime"), *SLICE_COLUMNS)
 
 
 DETAIL_SELECTORS = ("UserId", "WorkspaceId", "Activity", "Operation", "ArtifactId",
@@ -378,9 +384,10 @@ def activity_detail(events: DataFrame, selector: str, value: str) -> DataFrame:
     """Distinct events whose ``selector`` column equals ``value``, newest first."""
     if selector not in DETAIL_SELECTORS:
         raise ValueError(f"unsupported selector {selector!r}")
-    picked = events.where(F.col(selector) == F.lit(value)) \
-        .select(*[utc_timestamp(c).alias(c) if c == "CreationTime" else F.col(c)
-                  for c in DETAIL_COLUMNS]).dropDuplicates(["Id"])
+    kept = events.where(F.col(selector) == F.lit(value)).select("source_file", *DETAIL_COLUMNS)
+    rest = sorted(c for c in DETAIL_COLUMNS if c != "Id")
+    picked = latest_per_key(kept, ["Id"], ["source_file", *rest]).select(
+        *[utc_timestamp(c).alias(c) if c == "CreationTime" else F.col(c) for c in DETAIL_COLUMNS])
     return picked.orderBy(F.col("CreationTime").desc(), F.col("Id").asc())
 
 

@@ -1,7 +1,7 @@
 -- Event counts per value of each report dimension; Workload and Operation also split by success.
 WITH ev AS (
     SELECT * FROM activity_events
-    QUALIFY row_number() OVER (PARTITION BY Id ORDER BY source_file) = 1
+    QUALIFY row_number() OVER (PARTITION BY Id ORDER BY source_file DESC, Activity DESC NULLS LAST, ArtifactKind DESC NULLS LAST, ArtifactName DESC NULLS LAST, CapacityName DESC NULLS LAST, ClientIP DESC NULLS LAST, IsSuccess DESC NULLS LAST, Operation DESC NULLS LAST, UserId DESC NULLS LAST, UserType DESC NULLS LAST, WorkSpaceName DESC NULLS LAST, Workload DESC NULLS LAST) = 1
 ), cells AS (
     SELECT 'Activity' AS dimension, false AS by_success, Activity AS value, CAST(NULL AS BOOLEAN) AS is_success FROM ev
     UNION ALL SELECT 'Operation', false, Operation, NULL FROM ev

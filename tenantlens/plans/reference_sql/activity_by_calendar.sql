@@ -2,7 +2,7 @@
 WITH ev AS (
     SELECT CAST(TRY_CAST(CreationTime AS TIMESTAMP) AS DATE) AS d
     FROM activity_events
-    QUALIFY row_number() OVER (PARTITION BY Id ORDER BY source_file) = 1
+    QUALIFY row_number() OVER (PARTITION BY Id ORDER BY source_file DESC, CreationTime DESC NULLS LAST) = 1
 ), p AS (
     SELECT CAST(year(d) AS INTEGER) AS Year, CAST(quarter(d) AS INTEGER) AS QuarterNo,
            CAST(month(d) AS INTEGER) AS MonthNo, CAST(day(d) AS INTEGER) AS Day

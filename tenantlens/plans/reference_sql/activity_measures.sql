@@ -2,7 +2,7 @@
 WITH ev AS (
     SELECT *, TRY_CAST(CreationTime AS TIMESTAMP) AS ts
     FROM activity_events
-    QUALIFY row_number() OVER (PARTITION BY Id ORDER BY source_file) = 1
+    QUALIFY row_number() OVER (PARTITION BY Id ORDER BY source_file DESC, Activity DESC NULLS LAST, ArtifactId DESC NULLS LAST, ArtifactKind DESC NULLS LAST, CapacityId DESC NULLS LAST, CapacityName DESC NULLS LAST, ClientIP DESC NULLS LAST, CreationTime DESC NULLS LAST, DatasetId DESC NULLS LAST, DatasetName DESC NULLS LAST, IsSuccess DESC NULLS LAST, RefreshType DESC NULLS LAST, UserId DESC NULLS LAST, Workload DESC NULLS LAST, WorkspaceId DESC NULLS LAST) = 1
 ), report_time AS (
     SELECT date_trunc('day', max(TRY_CAST(CreationTime AS TIMESTAMP))) + INTERVAL 1 DAY AS as_of
     FROM activity_events

@@ -2,7 +2,7 @@
 WITH ev AS (
     SELECT Id, UserId, IsSuccess, TRY_CAST(CreationTime AS TIMESTAMP) AS ts
     FROM activity_events
-    QUALIFY row_number() OVER (PARTITION BY Id ORDER BY source_file) = 1
+    QUALIFY row_number() OVER (PARTITION BY Id ORDER BY source_file DESC, CreationTime DESC NULLS LAST, IsSuccess DESC NULLS LAST, UserId DESC NULLS LAST) = 1
 )
 SELECT date_trunc('day', ts) AS period_start, count(*) AS event_count,
        count(*) FILTER (WHERE IsSuccess IS NOT TRUE) AS failed_count,

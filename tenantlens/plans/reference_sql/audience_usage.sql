@@ -2,7 +2,7 @@
 WITH ev AS (
     SELECT Id, UserId, WorkSpaceName, ArtifactName, TRY_CAST(CreationTime AS TIMESTAMP) AS ts
     FROM activity_events
-    QUALIFY row_number() OVER (PARTITION BY Id ORDER BY source_file) = 1
+    QUALIFY row_number() OVER (PARTITION BY Id ORDER BY source_file DESC, ArtifactName DESC NULLS LAST, CreationTime DESC NULLS LAST, UserId DESC NULLS LAST, WorkSpaceName DESC NULLS LAST) = 1
 ), report_time AS (
     SELECT date_trunc('day', max(TRY_CAST(CreationTime AS TIMESTAMP))) + INTERVAL 1 DAY AS as_of FROM activity_events
 ), summary AS (
@@ -23,7 +23,7 @@ WITH ev AS (
     WHERE l.id IS NOT NULL OR NOT EXISTS (SELECT 1 FROM (SELECT id, unnest(assignedLicenses) AS a FROM users) AS z WHERE z.id = u.id)
 ), members AS (
     SELECT * EXCLUDE (_snap) FROM (SELECT * FROM (SELECT s.* EXCLUDE (p), TRY_CAST(concat_ws('-', p.y, p.m, p.d) AS DATE) AS _snap FROM (SELECT *, regexp_extract(source_file, '(?:yyyy=)?(\d{4})/(?:mm=)?(\d{2})/(?:dd=)?(\d{2})/[^/]*$', ['y', 'm', 'd']) AS p FROM group_members) AS s) WHERE _snap = (SELECT max(_snap) FROM (SELECT s.* EXCLUDE (p), TRY_CAST(concat_ws('-', p.y, p.m, p.d) AS DATE) AS _snap FROM (SELECT *, regexp_extract(source_file, '(?:yyyy=)?(\d{4})/(?:mm=)?(\d{2})/(?:dd=)?(\d{2})/[^/]*$', ['y', 'm', 'd']) AS p FROM group_members) AS s)))
-    QUALIFY row_number() OVER (PARTITION BY groupId, memberId ORDER BY source_file) = 1
+    QUALIFY row_number() OVER (PARTITION BY groupId, memberId ORDER BY groupDisplayName DESC NULLS LAST, isPowerBIAudienceGroup DESC NULLS LAST, displayName DESC NULLS LAST, userPrincipalName DESC NULLS LAST, mail DESC NULLS LAST, accountEnabled DESC NULLS LAST, userType DESC NULLS LAST) = 1
 ), lic AS (
     SELECT DISTINCT id, unnest(assignedLicenses).skuId AS SkuId FROM users
 ), au AS (

@@ -1,7 +1,7 @@
 -- Success/failure/unknown counts per (Activity, Operation), per Activity, and in total.
 WITH ev AS (
     SELECT * FROM activity_events
-    QUALIFY row_number() OVER (PARTITION BY Id ORDER BY source_file) = 1
+    QUALIFY row_number() OVER (PARTITION BY Id ORDER BY source_file DESC, Activity DESC NULLS LAST, IsSuccess DESC NULLS LAST, Operation DESC NULLS LAST) = 1
 )
 SELECT CASE grouping(Activity, Operation) WHEN 0 THEN 'detail' WHEN 1 THEN 'activity' ELSE 'total' END AS level,
        Activity, Operation,

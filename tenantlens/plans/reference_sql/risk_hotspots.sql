@@ -1,7 +1,7 @@
 -- Top 10 activities and users by failed events and client addresses by events.
 WITH ev AS (
     SELECT * FROM activity_events
-    QUALIFY row_number() OVER (PARTITION BY Id ORDER BY source_file) = 1
+    QUALIFY row_number() OVER (PARTITION BY Id ORDER BY source_file DESC, Activity DESC NULLS LAST, ClientIP DESC NULLS LAST, IsSuccess DESC NULLS LAST, UserId DESC NULLS LAST) = 1
 ), counts AS (
     SELECT 'Activity' AS dimension, Activity AS value, count(*) FILTER (WHERE IsSuccess IS NOT TRUE) AS metric
     FROM ev WHERE Activity IS NOT NULL GROUP BY Activity

@@ -40,23 +40,24 @@ def with_snapshot(refreshes: DataFrame) -> DataFrame:
     return refreshes.withColumn("SnapshotDate", snapshot_date("source_file"))
 
 
-def _total_order(df: DataFrame, first: Sequence[str]) -> list:
-    """``first`` columns, then every other column as JSON text: a total order over rows."""
-    rest = [c for c in df.columns if c not in first]
-    return [*first, F.to_json(F.struct(*rest))]
+RUN_FIELDS = ("requestId", "refreshType", "status", "startTime", "endTime", "serviceExceptionJson",
+              "workspace_id", "workspace_name", "dataset_id", "dataset_name", "refreshAttempts")
 
 
 def runs_per_snapshot(refreshes: DataFrame) -> DataFrame:
-    """One row per (run id, snapshot date); exact repeats collapse."""
+    """One row per (run id, snapshot date); exact repeats collapse.
+
+    Where rows of one key differ, the latest file wins, then the greatest
+    by the run fields in ``RUN_FIELDS`` order (null lowest).
+    """
     rows = with_snapshot(refreshes)
-    return latest_per_key(rows, ["id", "SnapshotDate"], _total_order(rows, ["source_file"]),
-                          drop_null_keys=False)
+    return latest_per_key(rows, ["id", "SnapshotDate"], ["source_file", *RUN_FIELDS], drop_null_keys=False)
 
 
 def current_runs(refreshes: DataFrame) -> DataFrame:
-    """Each run id's row of the newest snapshot date, then newest file."""
+    """Each run id's row of the newest snapshot date, then newest file, then greatest fields."""
     rows = with_snapshot(refreshes)
-    return latest_per_key(rows, ["id"], _total_order(rows, ["SnapshotDate", "source_file"]))
+    return latest_per_key(rows, ["id"], ["SnapshotDate", "source_file", *RUN_FIELDS])
 
 
 def refresh_runs(refreshes: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def duplicate_refresh_rows(refreshes: DataFrame) -> DataFrame:
 def latest_refresh_preview(refreshes: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most recent runs by start time, then id; fields from the newest file."""
     rows = refreshes.select("id", "startTime", "source_file", "status", "dataset_name")
-    picked = latest_per_key(rows, ["id", "startTime"], _total_order(rows, ["source_file"]),
+    picked = latest_per_key(rows, ["id", "startTime"], ["source_file", "status", "dataset_name"],
                             drop_null_keys=False)
     return picked.select("id", utc_timestamp("startTime").alias("StartTimeUtc"), "status", "dataset_name") \
         .where(F.col("StartTimeUtc").isNotNull()) \
