@@ -79,8 +79,9 @@ def promote_tables(spark: SparkSession, root: str, prefix: str = "catalog",
                    fmt: str = "parquet") -> dict[str, str]:
     """Publishes every data folder up to three deep as a named catalog table.
 
-    Tables are external (the files stay where they are); a rerun drops and
-    re-creates each name, which never touches the files.
+    Tables are external (the files stay where they are); partitioned folders
+    get their partitions discovered. A rerun drops and re-creates each name,
+    which never touches the files.
     """
     published = {}
     for folder in data_folders(spark, root):
@@ -88,6 +89,8 @@ def promote_tables(spark: SparkSession, root: str, prefix: str = "catalog",
         location = f"{root.rstrip('/')}/{folder}"
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
         spark.catalog.createTable(name, path=location, source=fmt)
+        if any(c.isPartition for c in spark.catalog.listColumns(name)):
+            spark.catalog.recoverPartitions(name)
         published[name] = location
     return published
 
