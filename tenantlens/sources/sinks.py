@@ -12,6 +12,26 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Hash buckets each output partition value (a day) is spread over before a
+# partitioned write, so that one large day is written by many tasks.
+PARTITION_SPREAD = 256
+
+
+def spread_by_partition(df: DataFrame, partition_cols: Sequence[str],
+                        spread: int = PARTITION_SPREAD) -> DataFrame:
+    """Shuffles rows so each value of ``partition_cols`` lands in at most
+    ``spread`` tasks, chosen by a hash of the row's content.
+
+    Repartitioning by the partition columns alone sends a whole day to one
+    task; a hash bucket of the row spreads it while keeping the number of
+    files per folder bounded by ``spread``. The bucket is a pure function of
+    the row, so a retried task rebuilds exactly the same rows.
+    """
+    hashable = [F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
+    bucket = F.pmod(F.xxhash64(*hashable), F.lit(spread))
+    return df.repartition(*[F.col(c) for c in partition_cols], bucket)
 
 
 def write_dated_json(df: DataFrame, path: str, date_col: str,
@@ -24,7 +44,7 @@ def write_dated_json(df: DataFrame, path: str, date_col: str,
     d = F.col(date_col)
     dated = df.withColumns({"yyyy": F.date_format(d, "yyyy"), "mm": F.date_format(d, "MM"),
                             "dd": F.date_format(d, "dd")})
-    (dated.repartition("yyyy", "mm", "dd").write.mode("overwrite")
+    (spread_by_partition(dated, ["yyyy", "mm", "dd"]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("yyyy", "mm", "dd").json(path))

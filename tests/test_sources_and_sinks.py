@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tenantlens.sources.sinks import (
     DuplicateKeyError,
     promote_tables,
     register_external_table,
+    spread_by_partition,
     upsert,
     write_dated_json,
 )
@@ -102,3 +104,23 @@ def test_promote_and_register_tables(spark, scratch):
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     assert spark.table(name).count() == 2
+
+
+def test_spread_keeps_rows_and_splits_a_hot_day(spark):
+    hot = [("2025-06-01", i) for i in range(2000)]
+    cold = [("2025-06-02", 1), ("2025-06-02", 1), (None, 7)]
+    df = spark.createDataFrame(hot + cold, "day string, n int")
+    spread = spread_by_partition(df, ["day"], spread=16)
+    assert Counter(spread.collect()) == Counter(df.collect())
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # tiny input would otherwise be merged into one task
+    try:
+        tasks = (spread.withColumn("task", F.spark_partition_id())
+                 .where(F.col("day") == "2025-06-01").select("task").distinct().count())
+    finally:
+        spark.conf.set(key, before)
+    assert tasks > 1
+    again = spread_by_partition(df, ["day"], spread=16).withColumn("task", F.spark_partition_id())
+    first = spread.withColumn("task", F.spark_partition_id())
+    assert Counter(first.collect()) == Counter(again.collect())
