@@ -1,10 +1,11 @@
 """Audit-event reporting: summaries, measures, trends, breakdowns and rollups.
 
 Every report counts *events*, and the landed feed repeats events (exact
-copies in one page, replays landed again on a later day). All copies of an
-``Id`` agree on every field, so each report first projects the few columns it
-needs and drops repeated Ids (a shuffle on ``Id``, which is evenly spread),
-then aggregates with Spark's partial/final aggregation. Keys such as a busy
+copies in one page, replays landed again on a later day). Copies of an ``Id``
+normally agree; where they differ, a fixed rule picks one (see
+``distinct_events``). Each report first projects the few columns it needs and
+drops repeated Ids (a shuffle on ``Id``, which is evenly spread), then
+aggregates with Spark's partial/final aggregation. Keys such as a busy
 service principal may hold a large share of events; partial aggregation
 collapses them on the map side before the shuffle.
 """
@@ -112,7 +113,8 @@ def end_of_last_event_day(events: DataFrame) -> Column:
     return newest.select(F.date_trunc("DAY", F.col("m")) + F.expr("INTERVAL 1 DAY")).scalar()
 
 
-def _resolve_as_of(events: DataFrame, as_of) -> Column:
+def reporting_instant(events: DataFrame, as_of) -> Column:
+    """``as_of`` as a timestamp, or the end of the last event day when it is None."""
     return end_of_last_event_day(events) if as_of is None else as_timestamp(as_of)
 
 
@@ -125,7 +127,7 @@ def user_activity_summary(events: DataFrame, as_of=None) -> DataFrame:
     User ids compare exactly (an upper-cased copy is another user); events
     after ``as_of`` are ignored and null users left out.
     """
-    at = _resolve_as_of(events, as_of)
+    at = reporting_instant(events, as_of)
     ev = distinct_events(events, ["UserId", "WorkSpaceName", "ArtifactName"])
     ev = ev.where(F.col("UserId").isNotNull() & (F.col("ts") <= at))
     summary = ev.groupBy("UserId").agg(
@@ -152,7 +154,7 @@ def activity_measures(events: DataFrame, by: Sequence[str] = ("Workload", "Artif
 
     Distinct counts count null as one value, as the report does.
     """
-    at = _resolve_as_of(events, as_of)
+    at = reporting_instant(events, as_of)
     needed = {"UserId", "WorkspaceId", "ArtifactId", "IsSuccess", "Activity", "RefreshType",
               "ClientIP", "DatasetId", "DatasetName", "CapacityId", "CapacityName", *by}
     ev = distinct_events(events, sorted(needed))

@@ -16,7 +16,7 @@ distinct rows or a per-key aggregate.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,9 +63,29 @@ def scan_entries(scans: DataFrame, keep_null: bool = False) -> DataFrame:
     )
 
 
-def current_entries(scans: DataFrame) -> DataFrame:
-    """Each workspace id's newest scan entry; null ids are left out."""
-    entries = scan_entries(scans).withColumn("WorkspaceId", F.col("ws.id"))
+def current_entries(scans: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """Each workspace id's newest scan entry; null ids are left out.
+
+    ``fields`` names the entry fields a job reads. When given, each field is
+    taken from the ``workspaces`` array before it is exploded (a per-field
+    array the Parquet reader can prune to) and the fields are zipped back by
+    position, so the reader skips every other nested array of the workspace
+    tree and the shuffle that picks the newest entry carries only what the
+    job needs. Positions, and therefore the choice of entry, are unchanged.
+    """
+    if fields is None:
+        entries = scan_entries(scans)
+    else:
+        keep = ["id", *[f for f in dict.fromkeys(fields) if f != "id"]]
+        element = scans.schema["workspaces"].dataType.elementType
+        pruned = T.ArrayType(T.StructType([element[f] for f in keep]))
+        w = F.col("workspaces")
+        zipped = F.arrays_zip(*[w[f] for f in keep]).cast(pruned)
+        entries = scans.select("source_file", F.posexplode(zipped).alias("ws_pos", "ws")).select(
+            "source_file", F.col("ws_pos").cast("int").alias("ws_pos"),
+            snapshot_date("source_file").alias("SnapshotDate"),
+            F.col("source_file").endswith(FULL_SCAN_SUFFIX).alias("IsFullScan"), "ws")
+    entries = entries.withColumn("WorkspaceId", F.col("ws.id"))
     return latest_per_key(entries, ["WorkspaceId"], list(ENTRY_ORDER))
 
 
@@ -632,12 +652,18 @@ def run_latest_workspace_scans(spark: SparkSession, root: str) -> DataFrame:
     return latest_workspace_scans(_scans(spark, root), "workspace")
 
 
-def _current(spark: SparkSession, root: str) -> DataFrame:
-    return current_entries(_scans(spark, root))
+def _current(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """Current entries; with ``fields``, only those entry fields are read."""
+    return current_entries(_scans(spark, root), list(fields) if fields else None)
+
+
+def _artifact_entries(spark: SparkSession, root: str, field: str) -> DataFrame:
+    """Current entries with only what ``_artifacts`` reads for one array field."""
+    return _current(spark, root, "name", "type", field)
 
 
 def _datasets(spark: SparkSession, root: str) -> DataFrame:
-    return current_datasets(_current(spark, root))
+    return current_datasets(_artifact_entries(spark, root, "datasets"))
 
 
 def run_catalog_workspaces(spark, root):
@@ -649,19 +675,19 @@ def run_catalog_datasets(spark, root):
 
 
 def run_catalog_reports(spark, root):
-    return catalog_reports(_current(spark, root))
+    return catalog_reports(_artifact_entries(spark, root, "reports"))
 
 
 def run_catalog_dashboards(spark, root):
-    return catalog_dashboards(_current(spark, root))
+    return catalog_dashboards(_artifact_entries(spark, root, "dashboards"))
 
 
 def run_catalog_dataflows(spark, root):
-    return catalog_dataflows(_current(spark, root))
+    return catalog_dataflows(_artifact_entries(spark, root, "dataflows"))
 
 
 def run_catalog_datamarts(spark, root):
-    return catalog_datamarts(_current(spark, root))
+    return catalog_datamarts(_artifact_entries(spark, root, "datamarts"))
 
 
 def run_dataset_tables(spark, root):
@@ -709,11 +735,11 @@ def run_datasource_usages(spark, root):
 
 
 def run_dashboard_tiles(spark, root):
-    return dashboard_tiles(_current(spark, root))
+    return dashboard_tiles(_artifact_entries(spark, root, "dashboards"))
 
 
 def run_artifact_relations(spark, root):
-    return artifact_relations(_current(spark, root))
+    return artifact_relations(_artifact_entries(spark, root, "Notebook"))
 
 
 def run_upstream_dataset_links(spark, root):

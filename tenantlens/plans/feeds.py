@@ -73,7 +73,7 @@ def app_snapshots(scans: DataFrame) -> DataFrame:
 def domain_workspaces(scans: DataFrame) -> DataFrame:
     """One row per domain and assigned current workspace; workspaces without a
     domain are left out, so domains without workspaces never appear."""
-    current = catalog.current_entries(scans)
+    current = catalog.current_entries(scans, ["domainId", "name"])
     return current.where(F.col("ws.domainId").isNotNull()).select(
         F.col("ws.domainId").alias("DomainId"), F.col("WorkspaceId").alias("workspaceId"),
         F.col("ws.name").alias("workspace"), "SnapshotDate")
@@ -81,7 +81,7 @@ def domain_workspaces(scans: DataFrame) -> DataFrame:
 
 def refreshables(scans: DataFrame, capacities: DataFrame) -> DataFrame:
     """Refreshable current datasets with workspace (group) and capacity fields as columns."""
-    current = catalog.current_entries(scans)
+    current = catalog.current_entries(scans, ["name", "type", "datasets", "capacityId"])
     ds = catalog.current_datasets(current).where(F.coalesce(F.col("d.isRefreshable"), F.lit(False)))
     caps = capacity_list(capacities).select(
         F.col("CapacityId").alias("capacity_id"), F.col("CapacityName").alias("capacity_displayName"),
@@ -100,7 +100,7 @@ def refreshables(scans: DataFrame, capacities: DataFrame) -> DataFrame:
 def refresh_history(refreshes: DataFrame, scans: DataFrame) -> DataFrame:
     """Current refresh runs of refreshable datasets (add-rows datasets excluded when
     the scan says so), with workspace and dataset id and name."""
-    datasets = catalog.current_datasets(catalog.current_entries(scans))
+    datasets = catalog.current_datasets(catalog.current_entries(scans, ["name", "type", "datasets"]))
     d = F.col("d")
     add_rows = (d.getField("addRowsAPIEnabled") if "addRowsAPIEnabled" in
                 datasets.schema["d"].dataType.fieldNames() else F.lit(False))
@@ -137,7 +137,7 @@ def modified_workspaces(scans: DataFrame, last_run, last_full_scan, as_of,
     entries = catalog.scan_entries(scans)
     seen = entries.where(~F.col("IsFullScan")).groupBy(F.col("ws.id").alias("WorkspaceId")) \
         .agg(F.max(F.col("SnapshotDate").cast("timestamp")).alias("listed"))
-    current = catalog.current_entries(scans)
+    current = catalog.current_entries(scans, ["name", "type", "state", "reports", "datasets"])
     modified = F.greatest(
         F.array_max(F.transform("ws.reports", lambda r: utc_timestamp(r.getField("modifiedDateTime")))),
         F.array_max(F.transform("ws.datasets", lambda x: utc_timestamp(x.getField("modifiedDateTime")))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 
 PLAN_MODULES = ("activity", "activity_store", "catalog", "curation", "directory", "feeds", "gateway",
-                "landing", "refresh")
+                "landing", "refresh", "usage")
 
 
 def job(name: str):
