@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tenantlens.functions.derive import (
     clock_text,
@@ -102,12 +101,15 @@ def repeatedly_refreshed(refreshes: DataFrame) -> DataFrame:
 def duplicate_refresh_rows(refreshes: DataFrame) -> DataFrame:
     """Every row whose run id occurs in two or more rows, with the number of rows.
 
-    A count over a window partitioned by id: one shuffle on id, no self-join.
+    Rows are counted per id with partial aggregation, and only the repeated
+    ids are joined back to their rows. A run id repeated across many landed
+    files never has to fit in one task: the count side holds one row per id,
+    and adaptive execution splits a heavy id's rows across tasks in the join.
     """
-    counted = refreshes.where(F.col("id").isNotNull()).select(
-        "id", "source_file", "status",
-        F.count(F.lit(1)).over(Window.partitionBy("id")).cast("bigint").alias("occurrences"))
-    return counted.where(F.col("occurrences") > 1)
+    rows = refreshes.where(F.col("id").isNotNull()).select("id", "source_file", "status")
+    repeated = rows.groupBy("id").agg(F.count(F.lit(1)).cast("bigint").alias("occurrences")) \
+        .where(F.col("occurrences") > 1)
+    return rows.join(repeated, "id").select("id", "source_file", "status", "occurrences")
 
 
 def latest_refresh_preview(refreshes: DataFrame, n: int = 20) -> DataFrame:
