@@ -63,6 +63,11 @@ def scan_entries(scans: DataFrame, keep_null: bool = False) -> DataFrame:
     )
 
 
+def _field_getter(name: str):
+    """One-argument lambda for ``F.transform`` that keeps one field of each element."""
+    return lambda element: element.getField(name)
+
+
 def current_entries(scans: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Each workspace id's newest scan entry; null ids are left out.
 
@@ -72,15 +77,27 @@ def current_entries(scans: DataFrame, fields: Sequence[str] | None = None) -> Da
     position, so the reader skips every other nested array of the workspace
     tree and the shuffle that picks the newest entry carries only what the
     job needs. Positions, and therefore the choice of entry, are unchanged.
+    A dotted name such as ``reports.id`` keeps the array field ``reports``
+    as an array of that one sub-field: same length and enough to count
+    elements, without carrying the elements' payload through the shuffle.
     """
     if fields is None:
         entries = scan_entries(scans)
     else:
         keep = ["id", *[f for f in dict.fromkeys(fields) if f != "id"]]
         element = scans.schema["workspaces"].dataType.elementType
-        pruned = T.ArrayType(T.StructType([element[f] for f in keep]))
         w = F.col("workspaces")
-        zipped = F.arrays_zip(*[w[f] for f in keep]).cast(pruned)
+        columns, types = [], []
+        for f in keep:
+            name, _, sub = f.partition(".")
+            if sub:
+                inner = element[name].dataType.elementType[sub].dataType
+                columns.append(F.transform(w[name], _field_getter(sub)))
+                types.append(T.StructField(name, T.ArrayType(inner)))
+            else:
+                columns.append(w[name])
+                types.append(element[name])
+        zipped = F.arrays_zip(*columns).cast(T.ArrayType(T.StructType(types)))
         entries = scans.select("source_file", F.posexplode(zipped).alias("ws_pos", "ws")).select(
             "source_file", F.col("ws_pos").cast("int").alias("ws_pos"),
             snapshot_date("source_file").alias("SnapshotDate"),
@@ -131,6 +148,12 @@ def latest_workspace_scans(scans: DataFrame, mode: str = "workspace") -> DataFra
 
 # ---------------------------------------------------------------- workspace-level tables
 
+# Entry fields ``catalog_workspaces`` reads; artifact arrays are only counted.
+WORKSPACE_FIELDS = ("name", "description", "type", "state", "dataRetrievalState", "isOnDedicatedCapacity",
+                    "capacityId", "defaultDatasetStorageFormat", "reports.id", "datasets.id",
+                    "dashboards.id", "dataflows.id", "datamarts.id")
+
+
 def catalog_workspaces(current: DataFrame) -> DataFrame:
     w = F.col("ws")
     return current.select(
@@ -667,7 +690,7 @@ def _datasets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_catalog_workspaces(spark, root):
-    return catalog_workspaces(_current(spark, root))
+    return catalog_workspaces(_current(spark, root, *WORKSPACE_FIELDS))
 
 
 def run_catalog_datasets(spark, root):
@@ -767,7 +790,7 @@ def run_estate_overview(spark, root):
 
 
 def run_workspace_inventory(spark, root):
-    return workspace_inventory(catalog_workspaces(_current(spark, root)))
+    return workspace_inventory(catalog_workspaces(_current(spark, root, *WORKSPACE_FIELDS)))
 
 
 def run_model_complexity(spark, root):
