@@ -25,6 +25,7 @@ from tenantlens.operators.reshape import drop_blank_keys
 from tenantlens.operators.snapshots import latest_per_key
 from tenantlens.plans import catalog
 from tenantlens.session import scratch_dir
+from tenantlens.sources.sinks import read_jdbc, write_jdbc
 from tenantlens.sources.tables import read_table
 
 PASSED_MESSAGES = ("success",)
@@ -235,6 +236,30 @@ def run_capacity_list(spark, root):
     return capacity_list(_t(spark, root, "capacities"))
 
 
+# Columns of the capacity list a relational store receives (no lists, no snapshot date).
+EXPORT_COLUMNS = ("CapacityId", "CapacityName", "Sku", "State", "Region", "AdminCount", "UserCount")
+EXPORT_TABLE = "CAPACITY_LIST"
+
+
+def export_capacities(spark: SparkSession, capacities: DataFrame, url: str,
+                      table: str = EXPORT_TABLE,
+                      properties: Mapping[str, str] | None = None) -> DataFrame:
+    """Appends the current capacity list to ``table`` over JDBC and reads the table back.
+
+    The table is created on first use and never truncated, so a second export
+    doubles every row.
+    """
+    rows = capacity_list(capacities).select(*EXPORT_COLUMNS)
+    write_jdbc(rows, url, table, properties)
+    return read_jdbc(spark, url, table, properties)
+
+
+def run_jdbc_export(spark, root, url: str, table: str = EXPORT_TABLE,
+                    properties: Mapping[str, str] | None = None):
+    """Exports the capacity list of the tables under ``root`` to the database at ``url``."""
+    return export_capacities(spark, _t(spark, root, "capacities"), url, table, properties)
+
+
 def run_capacity_footprint(spark, root):
     return capacity_footprint(_t(spark, root, "capacities"), _t(spark, root, "catalog_scans"))
 

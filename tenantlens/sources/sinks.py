@@ -150,10 +150,35 @@ def register_external_table(spark: SparkSession, name: str, path: str, schema_dd
     return table
 
 
+# Most connections the writers of one JDBC append hold open at once; Spark
+# coalesces a wider DataFrame down to this many writing tasks, so a large
+# cluster does not flood the database with connections.
+JDBC_WRITE_CONNECTIONS = 8
+# Rows per INSERT batch of one writing task.
+JDBC_BATCH_ROWS = 10_000
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None,
-               mode: str = "append") -> None:
-    """Appends rows to a relational table over JDBC (created when absent)."""
-    df.write.jdbc(url=url, table=table, mode=mode, properties=dict(properties or {}))
+               mode: str = "append", connections: int = JDBC_WRITE_CONNECTIONS,
+               batch_rows: int = JDBC_BATCH_ROWS) -> None:
+    """Appends rows to a relational table over JDBC; the table is created when absent.
+
+    Each writing task inserts its rows in one transaction, so a failed task
+    leaves none of its rows behind and its retry inserts them once. Append
+    mode never truncates or drops the target.
+    """
+    (df.write.format("jdbc").mode(mode)
+     .option("url", url).option("dbtable", table)
+     .option("numPartitions", connections).option("batchsize", batch_rows)
+     .options(**dict(properties or {}))
+     .save())
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str,
+              properties: Mapping[str, str] | None = None) -> DataFrame:
+    """Reads a relational table over JDBC."""
+    return (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+            .options(**dict(properties or {})).load())
 
 
 class DuplicateKeyError(ValueError):
