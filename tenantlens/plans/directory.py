@@ -159,8 +159,9 @@ def license_activity(users: DataFrame, skus: DataFrame, events: DataFrame, as_of
     people = u.select("id", F.col("displayName").alias("DisplayName"),
                       F.col("userPrincipalName").alias("UserPrincipalName"), F.col("mail").alias("Mail"),
                       F.col("accountEnabled").alias("AccountEnabled"), F.col("userType").alias("UserType"),
-                      array_count("assignedLicenses").alias("AssignedLicenseCount"))
-    rows = people.join(_distinct_skus(u), "id").join(_sku_names(skus), "SkuId", "left")
+                      array_count("assignedLicenses").alias("AssignedLicenseCount"),
+                      F.explode_outer(F.array_distinct("assignedLicenses.skuId")).alias("SkuId"))
+    rows = people.join(_sku_names(skus), "SkuId", "left")
     rows = _with_activity(rows, user_activity_summary(events, as_of), "UserPrincipalName")
     return rows.select(
         F.col("id").alias("UserObjectId"), "DisplayName", "UserPrincipalName", "Mail", "AccountEnabled",
