@@ -199,10 +199,27 @@ def licensed_inactive_users(rows: DataFrame) -> DataFrame:
         .select("UserPrincipalName", "u.UserObjectId", "u.DisplayName", "u.AccountEnabled", "licences")
 
 
+def _audience_members(members: DataFrame) -> DataFrame:
+    """Members of audience groups (flag true or unknown) in the newest export."""
+    return group_member_list(members).where(F.coalesce(F.col("IsPowerBIAudienceGroup"), F.lit(True)))
+
+
+def audience_activity(members: DataFrame, events: DataFrame, as_of=None) -> DataFrame:
+    """(GroupId, UserPrincipalName, HasUsedPowerBI) per audience-group member.
+
+    The input ``audience_measures`` needs, without the licence joins of
+    ``audience_usage``: those only repeat a member once per licence, which
+    distinct counts per principal name ignore.
+    """
+    rows = _with_activity(_audience_members(members).select("GroupId", "UserPrincipalName"),
+                          user_activity_summary(events, as_of), "UserPrincipalName")
+    return rows.select("GroupId", "UserPrincipalName", (F.col("ActivityCount") > 0).alias("HasUsedPowerBI"))
+
+
 def audience_usage(members: DataFrame, users: DataFrame, skus: DataFrame, events: DataFrame,
                    as_of=None) -> DataFrame:
     """Audience-group members (flag true or unknown) with licences and audit activity."""
-    m = group_member_list(members).where(F.coalesce(F.col("IsPowerBIAudienceGroup"), F.lit(True)))
+    m = _audience_members(members)
     lic = _distinct_skus(newest_users(users)).where(F.col("SkuId").isNotNull())
     rows = m.join(lic, m["MemberObjectId"] == lic["id"], "left").drop("id") \
         .join(_sku_names(skus), "SkuId", "left")
@@ -311,4 +328,5 @@ def run_audience_usage(spark, root):
 
 
 def run_audience_measures(spark, root):
-    return audience_measures(_audience_rows(spark, root))
+    return audience_measures(audience_activity(_t(spark, root, "group_members"),
+                                               _t(spark, root, "activity_events")))
