@@ -137,15 +137,15 @@ def user_activity_summary(events: DataFrame, as_of=None) -> DataFrame:
         F.count_distinct("WorkSpaceName").alias("DistinctWorkspaces"),
         F.count_distinct("ArtifactName").alias("DistinctArtifacts"),
     )
-    days = elapsed_days("LastActivityDate", at)
+    # The bucket reads the days column rather than repeating its expression,
+    # so the reporting-instant subquery is evaluated once, not once per branch.
     return summary.select(
         "UserId", "FirstActivityDate", "LastActivityDate",
         F.col("ActivityCount").cast("bigint").alias("ActivityCount"),
         F.col("DistinctWorkspaces").cast("bigint").alias("DistinctWorkspaces"),
         F.col("DistinctArtifacts").cast("bigint").alias("DistinctArtifacts"),
-        days.alias("DaysSinceLastActivity"),
-        recency_status(days).alias("ActivityStatus"),
-    )
+        elapsed_days("LastActivityDate", at).alias("DaysSinceLastActivity"),
+    ).withColumn("ActivityStatus", recency_status("DaysSinceLastActivity"))
 
 
 def activity_measures(events: DataFrame, by: Sequence[str] = ("Workload", "ArtifactKind"),

@@ -62,14 +62,14 @@ def report_usage(events: DataFrame, reports: DataFrame, as_of=None) -> DataFrame
         F.max("ts").alias("LastViewed"))
     joined = reports.select("WorkspaceId", "WorkspaceName", "ReportId", "ReportName", "DatasetId") \
         .join(per_report, "ReportId", "left")
-    days = elapsed_days("LastViewed", at)
     return joined.select(
         "WorkspaceId", "WorkspaceName", "ReportId", "ReportName", "DatasetId",
         F.coalesce("ViewCount", F.lit(0)).cast("bigint").alias("ViewCount"),
         F.coalesce("DistinctViewers", F.lit(0)).cast("bigint").alias("DistinctViewers"),
         "LastViewed",
-        days.alias("DaysSinceLastView"),
-        _bucket(days, VIEWED_RECENTLY, NOT_VIEWED_LATELY, NOT_VIEWED_LONG, NEVER_VIEWED).alias("UsageStatus"))
+        elapsed_days("LastViewed", at).alias("DaysSinceLastView"),
+    ).withColumn("UsageStatus", _bucket(F.col("DaysSinceLastView"), VIEWED_RECENTLY, NOT_VIEWED_LATELY,
+                                        NOT_VIEWED_LONG, NEVER_VIEWED))
 
 
 def workspace_activity(events: DataFrame, workspaces: DataFrame, as_of=None) -> DataFrame:
@@ -88,16 +88,15 @@ def workspace_activity(events: DataFrame, workspaces: DataFrame, as_of=None) ->
         F.max("ts").alias("LastActivity"))
     joined = workspaces.select("WorkspaceId", "WorkspaceName", "WorkspaceType", "State", "CapacityId") \
         .join(per_ws, "WorkspaceId", "left")
-    days = elapsed_days("LastActivity", at)
     return joined.select(
         "WorkspaceId", "WorkspaceName", "WorkspaceType", "State", "CapacityId",
         F.coalesce("EventCount", F.lit(0)).cast("bigint").alias("EventCount"),
         F.coalesce("FailedCount", F.lit(0)).cast("bigint").alias("FailedCount"),
         F.coalesce("DistinctUsers", F.lit(0)).cast("bigint").alias("DistinctUsers"),
         "LastActivity",
-        days.alias("DaysSinceLastActivity"),
-        _bucket(days, WORKSPACE_ACTIVE, WORKSPACE_LAPSED, WORKSPACE_LONG_LAPSED,
-                WORKSPACE_NO_ACTIVITY).alias("ActivityStatus"))
+        elapsed_days("LastActivity", at).alias("DaysSinceLastActivity"),
+    ).withColumn("ActivityStatus", _bucket(F.col("DaysSinceLastActivity"), WORKSPACE_ACTIVE, WORKSPACE_LAPSED,
+                                           WORKSPACE_LONG_LAPSED, WORKSPACE_NO_ACTIVITY))
 
 
 def current_workspaces(scans: DataFrame) -> DataFrame:
