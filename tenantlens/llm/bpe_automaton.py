@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Words whose tokens a task remembers; beyond that it starts again with none.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^{s}{l}{n}]+|[{s}]+(?![^{s}])|[{s}]+"
 _SPACES = r"\t-\r \x85\xa0"
@@ -67,13 +67,14 @@ class Automaton:
         self.ids = {label: k for k, label in labels.items()}
         self.special = dict(special or {})
         self.labels.update({k: text.encode() for text, k in self.special.items()})
-        self.longest = max(map(len, self.ids))
         self.made: dict[int, tuple[int, int, int]] = {}
         self.removed: dict[tuple[int, int], int] = {}
         for step, (u, v) in enumerate(merges):
             self._add_gadget(step, self.ids[u], self.ids[v], self.ids[u + v])
         # Tokens that no merge can ever produce are not arcs.
         self.ids = {label: k for label, k in self.ids.items() if len(label) == 1 or k in self.made}
+        #: Ids of tokens by their bytes; -1 for bytes that only begin longer tokens.
+        self.starts = dict.fromkeys((label[:k] for label in self.ids for k in range(1, len(label))), -1) | self.ids
         self.arcs: dict[tuple[int, int], bool] = {}
         self.words: dict[str, tuple[int, ...]] = {}
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
@@ -95,14 +96,8 @@ class Automaton:
             self.removed[u, v] = step
             self.made[w] = step, u, v
 
-    def allows(self, last: int, token: int) -> bool:
-        """Whether the state reached by ``last`` has an arc ``token``."""
-        known = self.arcs.get((last, token))
-        if known is None:
-            known = self.arcs[last, token] = self._resolve(last, token)
-        return known
-
     def _resolve(self, last: int, token: int) -> bool:
+        """Whether the state reached by ``last`` has an arc ``token``."""
         until = float("inf")  # gadgets before this step count
         while True:
             if self.removed.get((last, token), until) < until:
@@ -118,20 +113,32 @@ class Automaton:
                 until, last = of_last[0], of_last[2]
 
     def _walk(self, word: bytes) -> tuple[int, ...]:
-        """Tokens of one pre-split word."""
-        ends: list[tuple[int, int]] = [(-1, 0)]  # last token, where it begins
-        for end in range(1, len(word) + 1):
-            for begin in range(max(0, end - self.longest), end):
-                token = self.ids.get(word[begin:end])
-                if token is not None and (begin == 0 or self.allows(ends[begin][0], token)):
-                    ends.append((token, begin))
-                    break
-            else:
+        """Tokens of one pre-split word.
+
+        Each place in a word is reached by exactly one accepted sequence, so its last token is all there is to remember.
+        """
+        tokens, arcs, size = self.starts, self.arcs, len(word)
+        last, came = [-1] * (size + 1), [0] * (size + 1)
+        for begin in range(size):
+            state = last[begin]
+            if state < 0 < begin:
                 raise ValueError("the vocabulary lacks a byte")
-        found, at = [], len(word)
+            for end in range(begin + 1, size + 1):
+                token = tokens.get(word[begin:end])
+                if token is None:  # no longer token begins like this
+                    break
+                if token >= 0 and last[end] < 0:
+                    if begin:
+                        allowed = arcs.get((state, token))
+                        if allowed is None:
+                            allowed = arcs[state, token] = self._resolve(state, token)
+                        if not allowed:
+                            continue
+                    last[end], came[end] = token, begin
+        found, at = [], size
         while at:
-            token, at = ends[at]
-            found.append(token)
+            found.append(last[at])
+            at = came[at]
         return tuple(reversed(found))
 
     def encode(self, text: str) -> list[int]:

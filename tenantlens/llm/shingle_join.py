@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.llm.components import connected_components
 from tenantlens.llm.scratch import stored
-from tenantlens.llm.wordhash import shingle_hashes, text_slices, word_hashes
+from tenantlens.llm.wordhash import distinct_values, shingle_hashes, text_slices, word_hashes
 
 SHINGLE_WORDS = 5
 #: Shingle counters, by the leading bits of the hash; and how many of the fullest count as frequent.
@@ -71,10 +71,10 @@ def _ordered_sets(texts: pa.Array, frequent: np.ndarray) -> Iterator[np.ndarray]
     """Each text's distinct shingles as signed numbers, rare shingles first."""
     for _, hashes, number in _shingles(texts):
         late = frequent[(hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
-        values = (hashes >> np.uint64(1)) | (late.astype(np.uint64) << np.uint64(63))
+        values, number = distinct_values((hashes >> np.uint64(1)) | (late.astype(np.uint64) << np.uint64(63)), number)
         ends = np.cumsum(number)
-        for begin, end in zip(ends - number, ends):
-            yield np.unique(values[begin:end])
+        for begin, end in zip((ends - number).tolist(), ends.tolist()):
+            yield values[begin:end]
 
 
 def _index_entries(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -135,46 +135,69 @@ def _may_link(a: str, b: str) -> F.Column:
     return (5 * n >= 4 * m) & (5 * m >= 4 * n) & (9 * left >= 4 * (n + m))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """The pairs (u, v) whose full sets have a Jaccard similarity of at least 0.8."""
+    pairs = stored(pairs.distinct(), "shingle-pairs")
+    sets = stored(_full_sets(texts, frequent, pairs.select(F.explode(F.array("u", "v")).alias("doc_id"))), "shingle-sets")
     a, b = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "uv")
     both = pairs.join(a, "u").join(b, "v")
     common = F.size(F.array_intersect("u_set", "v_set"))
-    return both.where(9 * common >= 4 * (F.size("u_set") + F.size("v_set"))).select("u", "v")
+    return stored(both.where(9 * common >= 4 * (F.size("u_set") + F.size("v_set"))).select("u", "v"), "shingle-links")
+
+
+def _index_lists(entries: DataFrame) -> DataFrame:
+    """(shingle, doc_id, n, pos): index entries of the shingles that at least two sets are indexed under.
+
+    Most shingles have one entry. Entries arrive sorted by shingle, so those of lone
+    shingles are dropped as they pass, whatever the length of a list.
+    """
+    def drop_lone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, shared = None, False  # the last entry so far, and whether the one before has its shingle
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if waiting is not None:
+                batch = pa.concat_batches([waiting, batch])
+            shingles = batch.column("shingle").to_numpy()
+            same = shingles[1:] == shingles[:-1]
+            keep = np.concatenate([[shared and waiting is not None], same]) | np.concatenate([same, [False]])
+            yield batch.slice(0, batch.num_rows - 1).filter(pa.array(keep[:-1]))
+            waiting, shared = batch.slice(batch.num_rows - 1), bool(keep[-1])
+        if shared:
+            yield waiting
+
+    rows = entries.select(F.explode(F.arrays_zip("prefix", F.sequence(F.lit(0), F.size("prefix") - 1).alias("pos"))).alias("entry"), "doc_id", F.col("n").cast("int").alias("n"))
+    rows = rows.select(F.col("entry.prefix").alias("shingle"), "doc_id", "n", F.col("entry.pos").alias("pos"))
+    return rows.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(drop_lone, "shingle long, doc_id long, n int, pos int")
 
 
 def _links(texts: DataFrame, entries: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Links (u, v) that connect whatever the exact join connects."""
-    rows = entries.select("doc_id", "n", F.posexplode("prefix").alias("pos", "shingle")).repartition("shingle")
-    shared = rows.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1")
-    lists = stored(rows.join(shared.select("shingle"), "shingle"), "shingle-lists")
-    sets = stored(_full_sets(texts, frequent, lists.select("doc_id")), "shingle-sets")
+    lists = stored(_index_lists(entries), "shingle-lists")
     found, before = None, None
     while True:
         leaders = lists.groupBy("shingle").agg(F.max(F.struct("n", "doc_id", "pos")).alias("leader"))
         led = lists.alias("b").join(leaders.select("shingle", "leader.*").alias("a"), "shingle").where("a.doc_id <> b.doc_id")
-        pairs = led.where(_may_link("a", "b")).select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")).distinct()
-        links = stored(_verified(pairs, sets), "shingle-links")
+        links = _verified(led.where(_may_link("a", "b")).select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")), texts, frequent)
         found = links if found is None else found.unionByName(links)
-        known = connected_components(found)
-        rest = led.select("b.*").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        rest = rest.withColumn("component", F.coalesce("component", "doc_id"))
+        # Sets that link to one leader are in one component.
+        known = found.groupBy(F.col("v").alias("doc_id")).agg(F.min("u").alias("component"))
+        rest = led.select("b.*").join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         rest = stored(rest, "shingle-rest")
         open_lists = rest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where("low < high")
-        size = open_lists.agg(F.sum("members"), F.sum(F.col("members") * F.col("members") / 2)).first()
-        if not size[0]:
+        entries_left, pairs_left = open_lists.agg(F.sum("members"), F.sum(F.col("members") * F.col("members") / 2)).first()
+        if not entries_left:
             return found
-        if size[1] <= PAIRS_PER_ENTRY * size[0] or (before and size[1] > before / 2):
+        rest = rest.join(open_lists.select("shingle"), "shingle")
+        if pairs_left <= PAIRS_PER_ENTRY * entries_left or (before and pairs_left > before / 2):
             break
-        before = size[1]
-        lists = rest.join(open_lists.select("shingle"), "shingle").drop("component")
-    block = F.floor(F.log("n") / F.log(F.lit(BLOCK_FACTOR)))
-    rest = rest.join(open_lists.select("shingle"), "shingle").withColumn("block", block)
+        before, lists = pairs_left, rest.drop("component")
+    rest = rest.withColumn("block", F.floor(F.log("n") / F.log(F.lit(BLOCK_FACTOR))))
     near = rest.withColumn("block", F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)))
     pairs = (rest.alias("a").join(near.alias("b"), ["shingle", "block"])
              .where((F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")) & _may_link("a", "b"))
-             .select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")).distinct())
-    return found.unionByName(stored(_verified(pairs, sets), "shingle-links"))
+             .select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")))
+    return found.unionByName(_verified(pairs, texts, frequent))
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:

@@ -42,13 +42,20 @@ def text_coordinates(texts: pa.Array) -> Iterator[np.ndarray]:
     shift = np.uint64(64 - HASH_BITS)
     for _, data, offsets in text_slices(texts):
         words, counts = word_hashes(data, offsets, _BREAKS)
-        single = (words >> shift).astype(np.int32)
-        pair = (mix(words[:-1] * _PAIR[0] + words[1:] * _PAIR[1]) >> shift).astype(np.int32)
-        skip = (mix(words[:-2] * _SKIP[0] + words[2:] * _SKIP[1]) >> shift).astype(np.int32)
-        end = 0
-        for n in counts:
-            begin, end = end, end + n
-            yield np.unique(np.concatenate([single[begin:end], pair[begin: max(begin, end - 1)], skip[begin: max(begin, end - 2)]]))
+        rows = np.repeat(np.arange(len(counts)), counts)
+        found, owners = [words >> shift], [rows]
+        for gap, factors in ((1, _PAIR), (2, _SKIP)):
+            together = rows[gap:] == rows[:-gap]
+            found.append((mix(words[:-gap] * factors[0] + words[gap:] * factors[1]) >> shift)[together])
+            owners.append(rows[gap:][together])
+        # Text and coordinate in one number, so that one sort puts all texts in order.
+        keys = np.concatenate(owners).astype(np.int64) << HASH_BITS | np.concatenate(found).astype(np.int64)
+        keys.sort()
+        keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+        borders = np.searchsorted(keys, np.arange(len(counts) + 1) << HASH_BITS)
+        coordinates = (keys & ((1 << HASH_BITS) - 1)).astype(np.int32)
+        for begin, end in zip(borders[:-1].tolist(), borders[1:].tolist()):
+            yield coordinates[begin:end]
 
 
 def train_ftrl(examples: list[np.ndarray], labels: np.ndarray, settings: FtrlSettings = FtrlSettings()) -> tuple[np.ndarray, np.ndarray, float]:

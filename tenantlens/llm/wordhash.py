@@ -14,14 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are hashed in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 400_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_CODES[ord("A"): ord("Z") + 1] = _BYTE_CODES[ord("a"): ord("z") + 1]
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_powers = np.ones(1, np.uint64)
+_powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -33,10 +33,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-def _position_codes(longest: int) -> np.ndarray:
+def _position_codes(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number for so many places, and their inverses."""
     global _powers
-    if len(_powers) < longest:
-        _powers = np.cumprod(np.full(max(longest, 64), _ODD, np.uint64), dtype=np.uint64)
+    if len(_powers[0]) < length:
+        inverse = np.uint64(pow(int(_ODD), -1, 2**64))
+        _powers = tuple(np.cumprod(np.full(length, odd, np.uint64), dtype=np.uint64) for odd in (_ODD, inverse))
     return _powers
 
 
@@ -59,23 +61,34 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
 def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in text order, and the number of words of each text.
 
-    ``breaks`` marks the byte values that separate words.
+    ``breaks`` marks the byte values that separate words. A word's hash is a
+    polynomial in its bytes: those of all words are summed with powers that count
+    from the start of the data, and each sum is brought back to its word's start.
     """
     inside = ~breaks[data]
-    if not inside.any():
-        return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     borders = offsets[:-1][offsets[:-1] < len(data)]
     starts[borders] = inside[borders]
     first = np.flatnonzero(starts)
-    letters = np.flatnonzero(inside)
-    begin = np.searchsorted(letters, first) if len(letters) != len(data) else first
-    lengths = np.diff(np.append(begin, len(letters)))
-    place = np.arange(len(letters)) - np.repeat(begin, lengths)
-    codes = _BYTE_CODES[data[letters]] * _position_codes(int(lengths.max()))[place]
-    words = mix(np.add.reduceat(codes, begin))
-    return words, np.diff(np.searchsorted(first, offsets))
+    if not len(first):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
+    up, down = _position_codes(len(data))
+    codes = np.where(breaks, np.uint64(0), _BYTE_CODES)[data]
+    codes *= up[: len(data)]
+    return mix(np.add.reduceat(codes, first) * down[first]), np.diff(np.searchsorted(first, offsets))
+
+
+def distinct_values(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort each text's values and drop repeats; returns the rest and their number in each text. Changes ``values``."""
+    ends = np.cumsum(counts)
+    for begin, end in zip((ends - counts).tolist(), ends.tolist()):
+        values[begin:end].sort()
+    keep = np.ones(len(values), bool)
+    keep[1:] = values[1:] != values[:-1]
+    keep[(ends - counts)[counts > 0]] = True
+    kept = np.concatenate([[0], np.cumsum(keep)])
+    return values[keep], kept[ends] - kept[ends - counts]
 
 
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
