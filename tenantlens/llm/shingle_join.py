@@ -12,7 +12,9 @@ Two documents link when their shingle sets have a Jaccard similarity of at least
   set's size; entries lie in blocks by size, and only blocks whose sizes and
   positions still allow a similarity of 0.8 meet.
 
-All candidates are verified on the full sets, so the links are exact. The order of
+Candidates are first compared by parity sketches: one bit for each of 1024 classes of
+shingles, which changes at most once for each shingle that only one set has. Those
+left are verified on the full sets, so the links are exact. The order of
 shingles only decides how much work there is: shingles in the fullest of a fixed
 number of counters, counted over all documents, come last.
 """
@@ -37,6 +39,8 @@ COUNTER_BITS = 20
 FREQUENT_COUNTERS = 1 << 16
 #: A task reports at most this many counters, its fullest.
 REPORTED_COUNTERS = 1 << 12
+#: Classes of shingles whose parity a set's sketch holds.
+SKETCH_BITS = 1024
 #: Blocks of an index list hold sets whose sizes differ by less than this factor.
 BLOCK_FACTOR = 1.25
 #: A further round with leaders is worth its cost if more pairs than this are left for each entry, and the last round at least halved them.
@@ -78,22 +82,24 @@ def _ordered_sets(texts: pa.Array, frequent: np.ndarray) -> Iterator[np.ndarray]
 
 
 def _index_entries(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(doc_id, n, set_key, prefix): set size, digest of the whole set, shingles to index."""
+    """(doc_id, n, set_key, sketch, prefix): set size, digest and parity sketch of the whole set, shingles to index."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, prefixes = [], [], []
+            sizes, keys, sketches, prefixes = [], [], [], []
             for values in _ordered_sets(batch.column("text"), frequent):
                 n = len(values)
                 sizes.append(n)
                 keys.append(xxhash.xxh3_128_digest(values.tobytes()) if n else None)
+                parity = np.bincount((values & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                sketches.append(np.packbits(parity.astype(bool)).view(np.int64))
                 prefixes.append(values[: n - (4 * n + 4) // 5 + 1 if n else 0].view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["doc_id", "n", "set_key", "prefix"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.list_(pa.int64())),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["doc_id", "n", "set_key", "sketch", "prefix"])
 
-    return texts.mapInArrow(describe, "doc_id long, n long, set_key binary, prefix array<long>")
+    return texts.mapInArrow(describe, "doc_id long, n long, set_key binary, sketch array<long>, prefix array<long>")
 
 
 def _full_sets(texts: DataFrame, frequent: np.ndarray, wanted: DataFrame) -> DataFrame:
@@ -135,9 +141,12 @@ def _may_link(a: str, b: str) -> F.Column:
     return (5 * n >= 4 * m) & (5 * m >= 4 * n) & (9 * left >= 4 * (n + m))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _verified(pairs: DataFrame, entries: DataFrame, texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """The pairs (u, v) whose full sets have a Jaccard similarity of at least 0.8."""
-    pairs = stored(pairs.distinct(), "shingle-pairs")
+    a, b = (entries.select(F.col("doc_id").alias(k), F.col("n").alias(f"{k}_n"), F.col("sketch").alias(f"{k}_sketch")) for k in "uv")
+    changes = F.zip_with("u_sketch", "v_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    near = 9 * F.aggregate(changes, F.lit(0), lambda total, x: total + x) <= F.col("u_n") + F.col("v_n")
+    pairs = stored(pairs.distinct().join(a, "u").join(b, "v").where(near).select("u", "v").distinct(), "shingle-pairs")
     sets = stored(_full_sets(texts, frequent, pairs.select(F.explode(F.array("u", "v")).alias("doc_id"))), "shingle-sets")
     a, b = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "uv")
     both = pairs.join(a, "u").join(b, "v")
@@ -178,7 +187,7 @@ def _links(texts: DataFrame, entries: DataFrame, frequent: np.ndarray) -> DataFr
     while True:
         leaders = lists.groupBy("shingle").agg(F.max(F.struct("n", "doc_id", "pos")).alias("leader"))
         led = lists.alias("b").join(leaders.select("shingle", "leader.*").alias("a"), "shingle").where("a.doc_id <> b.doc_id")
-        links = _verified(led.where(_may_link("a", "b")).select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")), texts, frequent)
+        links = _verified(led.where(_may_link("a", "b")).select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")), entries, texts, frequent)
         found = links if found is None else found.unionByName(links)
         # Sets that link to one leader are in one component.
         known = found.groupBy(F.col("v").alias("doc_id")).agg(F.min("u").alias("component"))
@@ -197,7 +206,7 @@ def _links(texts: DataFrame, entries: DataFrame, frequent: np.ndarray) -> DataFr
     pairs = (rest.alias("a").join(near.alias("b"), ["shingle", "block"])
              .where((F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")) & _may_link("a", "b"))
              .select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")))
-    return found.unionByName(_verified(pairs, texts, frequent))
+    return found.unionByName(_verified(pairs, entries, texts, frequent))
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
