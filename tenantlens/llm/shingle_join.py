@@ -12,7 +12,7 @@ Two documents link when their shingle sets have a Jaccard similarity of at least
   set's size; entries lie in blocks by size, and only blocks whose sizes and
   positions still allow a similarity of 0.8 meet.
 
-Candidates are first compared by parity sketches: one bit for each of 1024 classes of
+Candidates are first compared by parity sketches: one bit for each of many classes of
 shingles, which changes at most once for each shingle that only one set has. Those
 left are verified on the full sets, so the links are exact. The order of
 shingles only decides how much work there is: shingles in the fullest of a fixed
@@ -39,8 +39,8 @@ COUNTER_BITS = 20
 FREQUENT_COUNTERS = 1 << 16
 #: A task reports at most this many counters, its fullest.
 REPORTED_COUNTERS = 1 << 12
-#: Classes of shingles whose parity a set's sketch holds.
-SKETCH_BITS = 1024
+#: A sketch has at least this many bits. The next power of two above the set's size is taken if that is more.
+LEAST_SKETCH_BITS = 1024
 #: Blocks of an index list hold sets whose sizes differ by less than this factor.
 BLOCK_FACTOR = 1.25
 #: A further round with leaders is worth its cost if more pairs than this are left for each entry, and the last round at least halved them.
@@ -90,7 +90,8 @@ def _index_entries(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                 n = len(values)
                 sizes.append(n)
                 keys.append(xxhash.xxh3_128_digest(values.tobytes()) if n else None)
-                parity = np.bincount((values & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                bits = max(LEAST_SKETCH_BITS, 1 << n.bit_length())
+                parity = np.bincount((values & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
                 sketches.append(np.packbits(parity.astype(bool)).view(np.int64))
                 prefixes.append(values[: n - (4 * n + 4) // 5 + 1 if n else 0].view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
@@ -144,7 +145,14 @@ def _may_link(a: str, b: str) -> F.Column:
 def _verified(pairs: DataFrame, entries: DataFrame, texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """The pairs (u, v) whose full sets have a Jaccard similarity of at least 0.8."""
     a, b = (entries.select(F.col("doc_id").alias(k), F.col("n").alias(f"{k}_n"), F.col("sketch").alias(f"{k}_sketch")) for k in "uv")
-    changes = F.zip_with("u_sketch", "v_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+
+    def folded(sketch: str, other: str) -> F.Column:
+        """The sketch, brought to half its bits if the other one has no more."""
+        half = (F.size(sketch) / 2).cast("int")
+        fold = F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > F.size(other), fold).otherwise(F.col(sketch))
+
+    changes = F.zip_with(folded("u_sketch", "v_sketch"), folded("v_sketch", "u_sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     near = 9 * F.aggregate(changes, F.lit(0), lambda total, x: total + x) <= F.col("u_n") + F.col("v_n")
     pairs = stored(pairs.distinct().join(a, "u").join(b, "v").where(near).select("u", "v").distinct(), "shingle-pairs")
     sets = stored(_full_sets(texts, frequent, pairs.select(F.explode(F.array("u", "v")).alias("doc_id"))), "shingle-sets")
