@@ -57,27 +57,28 @@ def _described(docs: DataFrame, rarity: Column) -> DataFrame:
         frequent = F.ascii(F.substring(rarity, F.pmod(hashed, F.lit(COUNTERS)).cast("int") + 1, F.lit(1)).cast("string"))
         return F.shiftleft(frequent.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
-    lines = _lines(docs).select("doc_id", "place", F.array_distinct(_words(F.col("line"))).alias("words"))
-    lines = lines.where(F.size("words") >= LEAST_WORDS)
-    lines = lines.select("doc_id", "place", F.sort_array(F.transform("words", ranked)).alias("words"))
+    lines = _lines(docs).select("doc_id", "place", F.array_distinct(F.transform(_words(F.col("line")), ranked)).alias("words"))
+    lines = lines.where(F.size("words") >= LEAST_WORDS).withColumn("words", F.sort_array("words"))
     n = F.size("words")
     bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
-    return lines.select("doc_id", "place", F.xxhash64("words").alias("key"), n.alias("n"), parity.alias("parity"),
-                        F.slice("words", F.lit(1), n - F.floor((4 * n + 4) / 5).cast("int") + 1).alias("prefix"))
+    prefix = F.slice("words", F.lit(1), n - F.floor((4 * n + 4) / 5).cast("int") + 1)
+    return lines.select("doc_id", "place", F.xxhash64("words").alias("key"), n.alias("n"), parity.alias("parity"), prefix.alias("prefix"))
 
 
 def _similar(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """First occurrences (doc_id, place) of lines that match the first occurrence of an earlier, different line."""
     distinct = lines.groupBy("key", "n", "parity").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.any_value("prefix").alias("prefix"))
-    entries = distinct.select(F.col("n").cast("int").alias("n"), "parity", "at", F.posexplode("prefix").alias("rank", "word")).repartition("word")
+    # Half of the hash is enough to bring lines together; a false meeting is found out like any other.
+    entries = (distinct.select("at.*", "n", "parity", F.posexplode("prefix").alias("rank", "word"))
+               .withColumn("word", F.hash("word")).repartition("word"))
     a, b = entries.alias("a"), entries.alias("b")
     total = F.col("a.n") + F.col("b.n")
     left = F.least(F.col("a.n") - F.col("a.rank"), F.col("b.n") - F.col("b.rank"))
-    pairs = (a.join(b, "word").where((F.col("a.at") < F.col("b.at")) & (9 * left >= 4 * total)
-                                     & (9 * F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= total)
-                                     & (5 * F.col("a.n") >= 4 * F.col("b.n")) & (5 * F.col("b.n") >= 4 * F.col("a.n")))
-             .select(F.col("a.at").alias("first"), F.col("b.at").alias("later")).distinct())
+    earlier = (F.col("a.doc_id") < F.col("b.doc_id")) | ((F.col("a.doc_id") == F.col("b.doc_id")) & (F.col("a.place") < F.col("b.place")))
+    pairs = (a.join(b, "word").where((9 * F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= total) & (9 * left >= 4 * total)
+                                     & (5 * F.col("a.n") >= 4 * F.col("b.n")) & (5 * F.col("b.n") >= 4 * F.col("a.n")) & earlier)
+             .select(F.struct("a.doc_id", "a.place").alias("first"), F.struct("b.doc_id", "b.place").alias("later")).distinct())
     pairs = stored(pairs, "line-pairs")
     ends = pairs.select(F.explode(F.array("first", "later")).alias("at")).distinct()
     wanted = bytearray(COUNTERS)
