@@ -44,7 +44,7 @@ LEAST_SKETCH_BITS = 1024
 #: Blocks of an index list hold sets whose sizes differ by less than this factor.
 BLOCK_FACTOR = 1.25
 #: A further round with leaders is worth its cost if more pairs than this are left for each entry, and the last round at least halved them.
-PAIRS_PER_ENTRY = 50
+PAIRS_PER_ENTRY = 5
 
 
 def _shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -197,8 +197,7 @@ def _links(texts: DataFrame, entries: DataFrame, frequent: np.ndarray) -> DataFr
         led = lists.alias("b").join(leaders.select("shingle", "leader.*").alias("a"), "shingle").where("a.doc_id <> b.doc_id")
         links = _verified(led.where(_may_link("a", "b")).select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")), entries, texts, frequent)
         found = links if found is None else found.unionByName(links)
-        # Sets that link to one leader are in one component.
-        known = found.groupBy(F.col("v").alias("doc_id")).agg(F.min("u").alias("component"))
+        known = connected_components(found).withColumnRenamed("node", "doc_id")
         rest = led.select("b.*").join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         rest = stored(rest, "shingle-rest")
         open_lists = rest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where("low < high")
