@@ -24,6 +24,8 @@ from tenantlens.llm.scratch import stored
 LEAST_WORDS = 5
 #: Counters for word frequencies, over all documents, and for documents to look at again.
 COUNTERS = 1 << 16
+#: Parity bits of a line: 64 in the first column, or 256 in all four for lines with more than this many words.
+PARITY, SHORT_LINE = ["parity0", "parity1", "parity2", "parity3"], 100
 
 
 def _words(text: Column) -> Column:
@@ -50,7 +52,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _described(docs: DataFrame, rarity: Column) -> DataFrame:
-    """Each line of enough words: (doc_id, place, key, n, parity, prefix)."""
+    """Each line of enough words: (doc_id, place, key, n, four parity columns, prefix)."""
     def ranked(word: Column) -> Column:
         """Rarity in the leading bits, a hash of the word in the others."""
         hashed = F.xxhash64(word)
@@ -61,22 +63,30 @@ def _described(docs: DataFrame, rarity: Column) -> DataFrame:
     lines = lines.where(F.size("words") >= LEAST_WORDS).withColumn("words", F.sort_array("words"))
     n = F.size("words")
     bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
-    parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+    parity_of = lambda words: F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+
+    def parity(part: int) -> Column:
+        own = F.filter("words", lambda word: F.shiftright(word, 6).bitwiseAND(F.lit(3)) == part)
+        return F.when(n > SHORT_LINE, parity_of(own)).otherwise(F.lit(0).cast("long") if part else parity_of("words"))
+
     prefix = F.slice("words", F.lit(1), n - F.floor((4 * n + 4) / 5).cast("int") + 1)
-    return lines.select("doc_id", "place", F.xxhash64("words").alias("key"), n.alias("n"), parity.alias("parity"), prefix.alias("prefix"))
+    return lines.select("doc_id", "place", F.xxhash64("words").alias("key"), n.alias("n"), *(parity(k).alias(name) for k, name in enumerate(PARITY)), prefix.alias("prefix"))
 
 
 def _similar(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """First occurrences (doc_id, place) of lines that match the first occurrence of an earlier, different line."""
-    distinct = lines.groupBy("key", "n", "parity").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.any_value("prefix").alias("prefix"))
+    distinct = lines.groupBy("key", "n", *PARITY).agg(F.min(F.struct("doc_id", "place")).alias("at"), F.any_value("prefix").alias("prefix"))
     # Half of the hash is enough to bring lines together; a false meeting is found out like any other.
-    entries = (distinct.select("at.*", "n", "parity", F.posexplode("prefix").alias("rank", "word"))
+    entries = (distinct.select("at.*", "n", *PARITY, F.posexplode("prefix").alias("rank", "word"))
                .withColumn("word", F.hash("word")).repartition("word"))
     a, b = entries.alias("a"), entries.alias("b")
     total = F.col("a.n") + F.col("b.n")
     left = F.least(F.col("a.n") - F.col("a.rank"), F.col("b.n") - F.col("b.rank"))
+    change = [F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in PARITY]
+    apart = F.when((F.col("a.n") > SHORT_LINE) & (F.col("b.n") > SHORT_LINE), sum(map(F.bit_count, change[1:]), F.bit_count(change[0])))
+    apart = apart.otherwise(F.bit_count(change[0].bitwiseXOR(change[1]).bitwiseXOR(change[2]).bitwiseXOR(change[3])))
     earlier = (F.col("a.doc_id") < F.col("b.doc_id")) | ((F.col("a.doc_id") == F.col("b.doc_id")) & (F.col("a.place") < F.col("b.place")))
-    pairs = (a.join(b, "word").where((9 * F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= total) & (9 * left >= 4 * total)
+    pairs = (a.join(b, "word").where((9 * apart <= total) & (9 * left >= 4 * total)
                                      & (5 * F.col("a.n") >= 4 * F.col("b.n")) & (5 * F.col("b.n") >= 4 * F.col("a.n")) & earlier)
              .select(F.struct("a.doc_id", "a.place").alias("first"), F.struct("b.doc_id", "b.place").alias("later")).distinct())
     pairs = stored(pairs, "line-pairs")
@@ -96,7 +106,7 @@ def _similar(docs: DataFrame, lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, place) of every line that matches an earlier line. ``docs`` has doc_id (bigint) and text."""
     lines = stored(_described(docs, _rarity(docs)), "lines")
-    line = ["key", "n", "parity"]
+    line = ["key", "n", *PARITY]
     firsts = lines.groupBy(line).agg(F.min(F.struct("doc_id", "place")).alias("at")).select(*line, "at.*")
     similar = _similar(docs, lines).withColumn("similar", F.lit(True))
     firsts = firsts.join(similar, ["doc_id", "place"], "left").select(*line, F.struct("doc_id", "place").alias("at"), "similar")
