@@ -19,7 +19,8 @@ from tenantlens.session import scratch_dir
 from tenantlens.sources.sinks import promote_tables, table_name_for, upsert, write_new_version
 from tenantlens.sources.tables import read_table
 
-PARTITIONED_BY_DATE = {"datasource_usages": "SnapshotDate"}
+PARTITIONED_BY_DATE = dict.fromkeys(
+    ("datasource_usages", "datasource_details", "datasource_connectivity", "datasource_access"), "SnapshotDate")
 
 
 def write_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:

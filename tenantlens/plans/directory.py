@@ -33,10 +33,10 @@ from tenantlens.sources.tables import read_table
 GROUP_MEMBER_TYPE = "#microsoft.graph.group"
 
 
-def _one_per(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _one_per(df: DataFrame, keys: Sequence[str], drop_null_keys: bool = True) -> DataFrame:
     """One row per key; rows sharing a key are copies, and the pick is deterministic anyway."""
     payload = [c for c in df.columns if c not in keys]
-    return latest_per_key(df, list(keys), [F.struct(*payload)] if payload else [F.lit(0)])
+    return latest_per_key(df, list(keys), [F.struct(*payload)] if payload else [F.lit(0)], drop_null_keys)
 
 
 # ---------------------------------------------------------------- curated directory tables
@@ -93,7 +93,7 @@ def group_member_list(members: DataFrame) -> DataFrame:
         F.col("memberId").alias("MemberObjectId"), F.col("displayName").alias("DisplayName"),
         F.col("userPrincipalName").alias("UserPrincipalName"), F.col("mail").alias("Mail"),
         F.col("accountEnabled").alias("AccountEnabled"), F.col("userType").alias("UserType"))
-    return _one_per(newest, ["GroupId", "MemberObjectId"])
+    return _one_per(newest, ["GroupId", "MemberObjectId"], drop_null_keys=False)
 
 
 def parse_id_list(text: str | None) -> list[str]:

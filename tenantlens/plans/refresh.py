@@ -156,7 +156,8 @@ def write_refresh_curation(refreshes: DataFrame, out: str) -> dict[str, str]:
     return paths
 
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CSV_COLUMNS = ("id", "requestId", "status", "startTime", "serviceExceptionJson", "dataset_id",
                "refreshAttempts", "source_file")
 

@@ -44,15 +44,18 @@ def build_session(master: str = "local[*]", app_name: str = "tenantlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is ``spark.checkpoint.dir`` as the cluster names it. Only
-    when the session has none (a local run or a test) is a fresh local folder
-    created and recorded in the session, so later calls agree.
+    On a cluster this is ``spark.checkpoint.dir`` as the cluster names it, and a
+    cluster session without it is an error: no other folder is known to be
+    shared. Only a local session gets a fresh local folder, the same on every call.
     """
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="tenantlens-ckpt-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that the driver and all executors share")
+        root = context.getCheckpointDir() or tempfile.mkdtemp(prefix="tenantlens-ckpt-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
