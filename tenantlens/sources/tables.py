@@ -23,6 +23,9 @@ FEEDS = (
     "gateway_datasources",
     "gateway_checks",
     "gateway_users",
+    "workspace_users",
+    "setting_documents",
+    "capacity_metrics",
 )
 
 

@@ -13,7 +13,8 @@ import duckdb
 FEED_TABLES = (
     "activity_events", "catalog_scans", "directory_users", "subscribed_skus", "directory_groups",
     "group_members", "dataset_refreshes", "capacities", "gateways", "gateway_datasources",
-    "gateway_checks", "gateway_users", "documents",
+    "gateway_checks", "gateway_users", "workspace_users", "setting_documents",
+    "capacity_metrics", "documents",
 )
 
 

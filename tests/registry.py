@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import importlib
 
-PLAN_MODULES = ("activity", "activity_store", "catalog", "curation", "directory", "feeds", "gateway",
-                "landing", "refresh", "usage")
+PLAN_MODULES = ("access", "activity", "activity_store", "audit_model", "capacity", "catalog", "curation", "directory",
+                "feeds", "gateway", "landing", "refresh", "settings", "stewardship", "usage")
 
 
 def job(name: str):
