@@ -777,10 +777,6 @@ def run_workspace_dataset_pairs(spark, root):
     return workspace_dataset_pairs(_scans(spark, root))
 
 
-def run_schema_history(spark, root):
-    return schema_history(_scans(spark, root))["tables_history"]
-
-
 def run_governance_measures(spark, root):
     return governance_measures(_curated(spark, root))
 
@@ -803,10 +799,6 @@ def run_refresh_schedule_load(spark, root):
     return refresh_schedule_load(_curated(spark, root))
 
 
-def run_catalog_artifact_split(spark, root):
-    return artifact_split_rows(catalog_artifact_split(_scans(spark, root)))
-
-
 def run_filter_catalog(spark, root):
     """Drill-through to the workspace holding the most current datasets: the
     narrowed curated tables, as (table_name, row_count)."""

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from tenantlens.plans import catalog, directory, gateway
 from tenantlens.session import scratch_dir
-from tenantlens.sources.sinks import promote_tables, table_name_for, upsert, write_new_version
-from tenantlens.sources.tables import read_table
+from tenantlens.sources.sinks import promote_tables, upsert, with_earlier_snapshots, write_new_version
+from tenantlens.sources.tables import read_feed, read_table
 
 PARTITIONED_BY_DATE = dict.fromkeys(
-    ("datasource_usages", "datasource_details", "datasource_connectivity", "datasource_access"), "SnapshotDate")
+    ("datasource_usages", "datasource_details", "datasource_connectivity", "datasource_access",
+     "tables_history", "columns_history", "measures_history"), "SnapshotDate")
 
 
 def write_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
@@ -39,7 +40,8 @@ def write_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
 
 def row_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """``(table_name, row_count)`` of written tables, counted from the files."""
-    parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    # Counting needs no column, and a table without rows has no files to take a schema from.
+    parts = [spark.read.schema("_none string").parquet(p).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count") for name, p in paths.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -48,8 +50,13 @@ def row_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
 
 def curate_catalog(scans: DataFrame, root: str) -> dict[str, str]:
-    """Writes the seventeen curated catalog tables from one read of the scans."""
-    scans = scans.persist(StorageLevel.MEMORY_AND_DISK)
+    """Writes the seventeen curated catalog tables from one read of the scans.
+
+    Scans are kept by snapshot date beside ``root``, in ``<root>_scans``, and the
+    tables are built from all of them. So a run may bring one date only: it
+    replaces that date's scans, and workspaces that only other dates list stay.
+    """
+    scans = with_earlier_snapshots(scans, f"{root.rstrip('/')}_scans").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return write_tables(catalog.curated_catalog(scans, catalog.materialized_current(scans)), root)
     finally:
@@ -107,7 +114,7 @@ def run_table_promotion(spark: SparkSession, root: str) -> DataFrame:
 
 def run_gateway_curation(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_dir(spark, "gateways")
-    feeds = {n: read_table(spark, root, n) for n in
+    feeds = {n: read_feed(spark, root, n) for n in
              ("gateways", "gateway_datasources", "gateway_checks", "gateway_users", "capacities")}
     return row_counts(spark, curate_gateways(feeds, out))
 
@@ -115,7 +122,7 @@ def run_gateway_curation(spark: SparkSession, root: str) -> DataFrame:
 def run_directory_curation(spark: SparkSession, root: str) -> DataFrame:
     """Writes the five directory tables and returns the users table read back."""
     out = scratch_dir(spark, "directory")
-    tables = directory_tables(*(read_table(spark, root, n) for n in
+    tables = directory_tables(*(read_feed(spark, root, n) for n in
                                 ("directory_users", "subscribed_skus", "directory_groups", "group_members")))
     paths = write_tables(tables, out)
     return spark.read.parquet(paths["directory_users"])
@@ -130,4 +137,16 @@ def run_directory_users_upsert(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-__all__ = ["table_name_for"]
+def run_schema_history(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the dated histories of model tables, columns and measures; returns that of tables."""
+    tables = catalog.schema_history(read_table(spark, root, "catalog_scans"))
+    paths = write_tables(tables, scratch_dir(spark, "schema-history"))
+    history = tables["tables_history"]
+    return spark.read.schema(history.schema).parquet(paths["tables_history"]).select(*history.columns)
+
+
+def run_catalog_artifact_split(spark: SparkSession, root: str) -> DataFrame:
+    """Writes one table per artifact kind and returns all artifacts read back, without their payload."""
+    tables = catalog.catalog_artifact_split(read_table(spark, root, "catalog_scans"))
+    paths = write_tables(tables, scratch_dir(spark, "artifacts"))
+    return catalog.artifact_split_rows({kind: spark.read.schema(tables[kind].schema).parquet(path) for kind, path in paths.items()})

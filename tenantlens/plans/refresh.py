@@ -25,6 +25,7 @@ from tenantlens.functions.derive import (
 )
 from tenantlens.operators.snapshots import latest_per_key
 from tenantlens.session import scratch_dir
+from tenantlens.sources.sinks import with_earlier_snapshots
 from tenantlens.sources.tables import read_table
 
 # Region time zones the local-time report shows by default.
@@ -146,14 +147,17 @@ def nested_key_search(refreshes: DataFrame, key: str = "culprit") -> DataFrame:
 # ---------------------------------------------------------------- written outputs
 
 def write_refresh_curation(refreshes: DataFrame, out: str) -> dict[str, str]:
-    """Writes runs (partitioned by snapshot date, a rerun replacing only the dates
-    it holds), attempts and the run-attempt join under ``out``."""
-    paths = {name: f"{out.rstrip('/')}/{name}" for name in ("runs", "attempts", "runs_attempts")}
-    refresh_runs(refreshes).write.mode("overwrite").partitionBy("SnapshotDate") \
-        .option("partitionOverwriteMode", "dynamic").parquet(paths["runs"])
-    refresh_attempts(refreshes).write.mode("overwrite").parquet(paths["attempts"])
-    runs_with_attempts(refreshes).write.mode("overwrite").parquet(paths["runs_attempts"])
-    return paths
+    """Writes runs, attempts and the run-attempt join under ``out``.
+
+    The landed runs are kept by snapshot date in ``out/snapshots``, and all tables
+    are built from them. A run for one date replaces that date and keeps the others.
+    """
+    out = out.rstrip("/")
+    history = with_earlier_snapshots(refreshes, f"{out}/snapshots")
+    tables = {"runs": refresh_runs(history), "attempts": refresh_attempts(history), "runs_attempts": runs_with_attempts(history)}
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    return {name: f"{out}/{name}" for name in tables}
 
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tenantlens.functions.derive import snapshot_date
+
 # Hash buckets each output partition value (a day) is spread over before a
 # partitioned write, so that one large day is written by many tasks.
 PARTITION_SPREAD = 256
@@ -215,3 +217,13 @@ def write_new_version(df: DataFrame, base: str, version: str, source: str | None
         raise ValueError("refusing to overwrite the version being read")
     df.write.mode("errorifexists").format(fmt).save(path)
     return path
+
+
+def with_earlier_snapshots(df: DataFrame, path: str) -> DataFrame:
+    """Files the rows of a landed feed under ``path`` by snapshot date and returns all rows kept there.
+
+    The dates in ``df`` replace what was kept for them; other dates stay.
+    """
+    (df.withColumn("_snapshot", snapshot_date("source_file")).write.mode("overwrite").partitionBy("_snapshot")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

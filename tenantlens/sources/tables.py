@@ -8,6 +8,7 @@ filters of whatever job reads the table down into the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 FEEDS = (
@@ -28,6 +29,27 @@ FEEDS = (
     "capacity_metrics",
 )
 
+#: Fields of the directory and gateway feeds, for days on which one of them did not land.
+FEED_SCHEMAS = {
+    "directory_users": "id string, displayName string, userPrincipalName string, mail string, accountEnabled boolean, userType string, "
+                       "assignedLicenses array<struct<skuId:string,disabledPlans:array<string>>>",
+    "subscribed_skus": "id string, skuId string, skuPartNumber string, capabilityStatus string, consumedUnits bigint, "
+                       "prepaidUnits struct<enabled:bigint,suspended:bigint,warning:bigint>",
+    "directory_groups": "id string, displayName string, mail string, mailEnabled boolean, securityEnabled boolean, groupTypes array<string>, "
+                        "isPowerBIAudienceGroup boolean",
+    "group_members": "groupId string, groupDisplayName string, isPowerBIAudienceGroup boolean, memberId string, memberType string, "
+                     "displayName string, userPrincipalName string, mail string, accountEnabled boolean, userType string",
+    "capacities": "id string, displayName string, sku string, state string, region string, capacityUserAccessRight string, "
+                  "admins array<string>, users array<string>",
+    "gateways": "id string, name string, type string, status string",
+    "gateway_datasources": "id string, gatewayId string, name string, datasourceName string, datasourceType string, credentialType string, "
+                           "connectionDetails string",
+    "gateway_checks": "datasourceId string, gatewayId string, statusCode bigint, error struct<code:string,`pbi.error`:struct<code:string,"
+                      "parameters:map<string,string>,details:array<struct<message:string,detail:string>>,exceptionCulprit:bigint>>",
+    "gateway_users": "id string, gatewayId string, datasourceId string, displayName string, emailAddress string, principalType string, "
+                     "gatewayUserAccessRight string",
+}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -36,3 +58,13 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The named feed table under ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The named directory or gateway feed; an empty table with its fields if it has not landed."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], f"{FEED_SCHEMAS[name]}, source_file string")
