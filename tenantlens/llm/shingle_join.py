@@ -193,7 +193,9 @@ def _links(texts: DataFrame, entries: DataFrame, frequent: np.ndarray) -> DataFr
     lists = stored(_index_lists(entries), "shingle-lists")
     found, before = None, None
     while True:
-        leaders = lists.groupBy("shingle").agg(F.max(F.struct("n", "doc_id", "pos")).alias("leader"))
+        # The text that others were made from shares most of its shingles, its edited copies fewer. It links to most of them.
+        shared = lists.groupBy("doc_id").agg(F.count("*").alias("shared"))
+        leaders = lists.join(shared, "doc_id").groupBy("shingle").agg(F.max(F.struct("shared", "n", "doc_id", "pos")).alias("leader"))
         led = lists.alias("b").join(leaders.select("shingle", "leader.*").alias("a"), "shingle").where("a.doc_id <> b.doc_id")
         links = _verified(led.where(_may_link("a", "b")).select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")), entries, texts, frequent)
         found = links if found is None else found.unionByName(links)
