@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tenantlens.llm.scratch import stored
 
-#: Shorter lines are left alone: they recur by chance and say little.
-LEAST_WORDS = 5
+#: Smaller sets of words match equal sets only, which grouping brings together without the join.
+LEAST_JOINED = 4
 #: Counters for word frequencies, over all documents, and for documents to look at again.
 COUNTERS = 1 << 16
 #: Parity bits of a line: 64 in the first column, or 256 in all four for lines with more than this many words.
@@ -29,8 +29,8 @@ PARITY, SHORT_LINE = ["parity0", "parity1", "parity2", "parity3"], 100
 
 
 def _words(text: Column) -> Column:
-    """Lower-case words between blanks."""
-    return F.array_remove(F.split(F.lower(text), " "), "")
+    """Lower-case words between white space of any kind."""
+    return F.array_remove(F.split(F.lower(text), r"(?U)\s+"), "")
 
 
 def _counter(value: Column) -> Column:
@@ -39,7 +39,7 @@ def _counter(value: Column) -> Column:
 
 def _rarity(docs: DataFrame) -> Column:
     """A table of bytes, one for each counter: the logarithm of how often its words occur in all documents."""
-    words = docs.select(F.explode(F.split(F.lower(F.translate("text", "\n", " ")), " ")).alias("word"))
+    words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
     table = bytearray(COUNTERS)
     for row in words.groupBy(_counter(F.col("word")).alias("counter")).count().toLocalIterator():  # at most one row a counter
         table[row.counter] = min(127, 1 + int(3 * math.log2(row["count"])))
@@ -52,7 +52,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _described(docs: DataFrame, rarity: Column) -> DataFrame:
-    """Each line of enough words: (doc_id, place, key, n, four parity columns, prefix)."""
+    """Each line that has words: (doc_id, place, key, n, four parity columns, prefix)."""
     def ranked(word: Column) -> Column:
         """Rarity in the leading bits, a hash of the word in the others."""
         hashed = F.xxhash64(word)
@@ -60,7 +60,7 @@ def _described(docs: DataFrame, rarity: Column) -> DataFrame:
         return F.shiftleft(frequent.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
     lines = _lines(docs).select("doc_id", "place", F.array_distinct(F.transform(_words(F.col("line")), ranked)).alias("words"))
-    lines = lines.where(F.size("words") >= LEAST_WORDS).withColumn("words", F.sort_array("words"))
+    lines = lines.where(F.size("words") > 0).withColumn("words", F.sort_array("words"))
     n = F.size("words")
     bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
     parity_of = lambda words: F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
@@ -77,7 +77,7 @@ def _similar(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """First occurrences (doc_id, place) of lines that match the first occurrence of an earlier, different line."""
     distinct = lines.groupBy("key", "n", *PARITY).agg(F.min(F.struct("doc_id", "place")).alias("at"), F.any_value("prefix").alias("prefix"))
     # Half of the hash is enough to bring lines together; a false meeting is found out like any other.
-    entries = (distinct.select("at.*", "n", *PARITY, F.posexplode("prefix").alias("rank", "word"))
+    entries = (distinct.where(F.col("n") >= LEAST_JOINED).select("at.*", "n", *PARITY, F.posexplode("prefix").alias("rank", "word"))
                .withColumn("word", F.hash("word")).repartition("word"))
     a, b = entries.alias("a"), entries.alias("b")
     total = F.col("a.n") + F.col("b.n")
@@ -116,7 +116,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """All rows and columns of ``docs``, with repeated lines taken out of ``text``.
 
-    Lines with fewer than five different words always stay. Null texts stay null; a
+    Lines of every length count; only blank ones always stay. Null texts stay null; a
     text whose lines all repeat earlier ones becomes empty. Rows that share a doc_id
     count as one document, whose equal lines in equal places do not remove each other.
     Rows without a doc_id are returned as they are. ``docs`` needs doc_id and text.

@@ -91,7 +91,24 @@ def test_line_dedup_removes_later_matches(spark):
     near = "the quick brown fox jumps over a lazy dog today again"
     rows = [(2, f"first own line of this text\n{near}\nshort one", "a"), (1, f"{line}\nshort one", "b"), (3, line.upper(), "c"), (4, None, "d"), (None, line, "e"), (5, "", "f")]
     found = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, f"{DOCS}, place string")).collect()}
-    assert found == {1: f"{line}\nshort one", 2: "first own line of this text\nshort one", 3: "", 4: None, None: line, 5: ""}
+    assert found == {1: f"{line}\nshort one", 2: "first own line of this text", 3: "", 4: None, None: line, 5: ""}
+
+
+def test_line_dedup_of_short_and_odd_lines_equals_brute_force(spark, words):
+    pick = random.Random(11)
+    gaps = [" ", "  ", "\t", "\u00a0", "\u3000", "\r"]
+    lines = [[pick.choice(words[:12]) for _ in range(pick.randrange(7))] for _ in range(250)] + [words[:2] * 40, words[:2] * 45]
+    rows = [(k, "\n".join(pick.choice(gaps).join(line) for line in lines[k: k + 3])) for k in range(0, len(lines), 3)]
+    seen, expected = [], {}
+    for k, text in rows:
+        kept = []
+        for line in text.split("\n"):
+            own = set(line.split())
+            if not own or all(5 * len(own & other) < 4 * len(own | other) for other in seen):
+                kept.append(line)
+            seen.append(own)
+        expected[k] = "\n".join(kept)
+    assert {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()} == expected
 
 
 def test_toxicity_learns_words_and_keeps_columns(spark, words):
