@@ -9,15 +9,18 @@ labelled word sequences and decoded by Viterbi for all sequences of a batch at o
 
 Words that hold neither a digit nor an at sign, nor stand for one, can only be
 ordinary ones. They cut a text into short sequences that are decoded separately,
-without changing the result.
+without changing the result. Pattern matches cut them too; the words beside a match
+are decoded like any others.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 #: A word that may be part of personal data, from its first telling character on, and such words after single blanks.
 _TELLING = re.compile(r"(?:[0-9@]|[(\[](?:at|dot)[)\]])")
+#: Cut words without such a character are mere punctuation.
+_WORDLIKE = re.compile(r"[^\W_]|@")
 _EDGE = " \t\r\n.,;:!?\"'|*#$%&<>=/\\"
 
 
@@ -215,6 +220,27 @@ def _sequences(text: str) -> list[list[tuple[int, int]]]:
     return found
 
 
+def _between(text: str, sequence: list[tuple[int, int]], taken: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+    """What the sorted spans in ``taken`` leave of a sequence: one sequence for each gap that still holds telling words."""
+    parts: list[list[tuple[int, int]]] = [[]]
+    k = 0
+    for start, stop in sequence:
+        whole = start
+        while k < len(taken) and taken[k][0] < stop:
+            begin, end = taken[k]
+            if end > start:
+                if _WORDLIKE.search(text, start, max(start, begin)):
+                    parts[-1].append((start, begin))
+                parts.append([])
+                start = end
+            if end >= stop:
+                break  # the span may reach into the next word
+            k += 1
+        if start < stop and (start == whole or _WORDLIKE.search(text, start, stop)):
+            parts[-1].append((start, stop))
+    return [part for part in parts if part and _TELLING.search(text, part[0][0], part[-1][1])]
+
+
 def _valid(kind: int, text: str) -> bool:
     digits = _digits(text)
     if kind == 0:
@@ -235,13 +261,13 @@ def find_personal_data(texts: list[str | None]) -> list[tuple[list[Span], list[S
     base = [pattern_spans(text) for text in texts]
     places, words = [], []
     for row, text in enumerate(texts):
-        taken = np.array(sorted((a, b) for _, a, b in base[row])).reshape(-1, 2)
-        for sequence in _sequences(text):
-            first, last = sequence[0][0], sequence[-1][1]
-            if len(taken) and np.any((taken[:, 0] < last) & (taken[:, 1] > first)):
-                continue  # a pattern has settled what this is
-            places.append((row, sequence))
-            words.append([text[a:b] for a, b in sequence])
+        taken = sorted((a, b) for _, a, b in base[row])
+        ends = list(accumulate((b for _, b in taken), max))
+        for whole in _sequences(text):
+            near = taken[bisect_right(ends, whole[0][0]): bisect_left(taken, (whole[-1][1],))]
+            for sequence in _between(text, whole, near) if near else [whole]:
+                places.append((row, sequence))
+                words.append([text[a:b] for a, b in sequence])
     spans = [list(found) for found in base]
     for (row, sequence), labels in zip(places, _field[0].decode(words)):
         begin = 0

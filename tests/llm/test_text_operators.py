@@ -228,6 +228,15 @@ def test_personal_data_in_known_and_other_forms(spark, odd_docs):
     assert without_personal_data(odd_docs).columns == odd_docs.columns
 
 
+@pytest.mark.parametrize("text", [
+    "ann@mail.example.com (555) 555-0101", "(555) 555-0101 ann@mail.example.com", "10.0.0.7 (555) 555-0101 (4111 1111 1111 1111)",
+    "<ann@mail.example.com> 555-555-0101 bob@mail.example.com", "ann@mail.example.com/555-555-0101"])
+def test_personal_data_beside_pattern_matches(text):
+    base, found = find_personal_data([text])[0]
+    assert [text[a:b].strip("()") for kind, a, b in found if kind == 3] in (["555) 555-0101"], ["555-555-0101"])
+    assert set(base) < set(found) and all(a[2] <= b[1] for a, b in itertools.pairwise(sorted(found, key=lambda s: s[1])))
+
+
 def test_fingerprints_follow_edits(spark, words):
     pick = random.Random(10)
     a, b = (" ".join(pick.choices(words, k=500)) for _ in range(2))
