@@ -103,7 +103,7 @@ def labelled_sequences() -> list[tuple[list[str], list[int]]]:
         (4, ["+1 (ddd) 555-dddd", "+dd ddd ddddddd", "(ddd) 555-dddd", "ddd-555-dddd", "ddd.555.dddd", "+ddddddddddd", "+dd dd dd dd dd dd", "(ddd)555-dddd", "+1-ddd-555-dddd"]),
         (3, ["dddddddddddddddd", "dddd dddd dddd dddd", "dddd-dddd-dddd-dddd", "dddd dddddd ddddd"]),
         (2, ["dd.ddd.dd.ddd", "ddd.ddd.ddd.dd", "ddd.dd.d.ddd", "d.d.d.d"]),
-        (1, ["xxx.dd@xxxxd.xxxxxxx.xxx", "xxxx@xxxxxx.xxx", "xxx.xxxx@xx.xxx", "xxxx (at) xxxxxxx.xxx", "xxx [at] xxxx.xxx", "xxxxdd@xxxx.xx"]),
+        (1, ["xxx.dd@xxxxd.xxxxxxx.xxx", "xxxx@xxxxxx.xxx", "xxx.xxxx@xx.xxx", "xxxx (at) xxxxxxx.xxx", "xxx [at] xxxx.xxx", "xxxxdd@xxxx.xx", "xxx (at) xxxx (dot) xxx", "xxxx [at] xxxxx [dot] xx"]),
         (0, ["dddd", "dd", "d", "d.d", "d.d.", "ddd,ddd", "dddd-dd-dd", "dd:dd", "dd:dd:dd", "xdxdddxdxxdxddxdxxddddxxddxxd", "dddd-dddd", "v1.d.d", "$dd.dd", "dd%", "xxxd",
              "ddd ddd", "dddd dddd", "dd.dd.dddd", "dd/dd/dddd", "ddd dd d", "@xxxxx", "dddddd", "dddddddd", "dddddddddddddddddddddddd", "d dd ddd dddd ddddd", "(dddd)", "ddd.ddd", "d-d"]),
     ]
@@ -244,7 +244,7 @@ def _between(text: str, sequence: list[tuple[int, int]], taken: list[tuple[int,
 def _valid(kind: int, text: str) -> bool:
     digits = _digits(text)
     if kind == 0:
-        return bool(re.search(r"[A-Za-z0-9] ?(?:@|[(\[]at[)\]]) ?[A-Za-z0-9]", text)) and "." in text
+        return bool(re.search(r"[A-Za-z0-9] ?(?:@|[(\[]at[)\]]) ?[A-Za-z0-9]", text)) and bool(re.search(r"\.|[(\[]dot[)\]]", text))
     if kind == 1:
         parts = _DIGITS.findall(text)
         return len(parts) == 4 and all(len(part) < 4 and int(part) < 256 for part in parts)

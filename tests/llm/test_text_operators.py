@@ -237,6 +237,12 @@ def test_personal_data_beside_pattern_matches(text):
     assert set(base) < set(found) and all(a[2] <= b[1] for a, b in itertools.pairwise(sorted(found, key=lambda s: s[1])))
 
 
+@pytest.mark.parametrize("address", ["ann (at) mail (dot) com", "bob.lee [at] example [dot] org", "ann (at) mail (dot) example (dot) com", "ann@mail (dot) com"])
+def test_addresses_with_written_dots(address):
+    text = f"Write to {address} before noon"
+    assert mask_text(text, find_personal_data([text])[0][1]) == "Write to <email> before noon"
+
+
 def test_fingerprints_follow_edits(spark, words):
     pick = random.Random(10)
     a, b = (" ".join(pick.choices(words, k=500)) for _ in range(2))
