@@ -5,8 +5,8 @@ the chunks around it. One character stands for each chunk. A fingerprint holds t
 signatures for two block sizes, "block:signature:signature at twice the block":
 chunk ends of the larger block are among those of the smaller one. The block size is
 the smallest power of two that gives about 64 chunks or fewer over the whole text. A
-text that repeats itself can have many more chunk ends; those beyond twice that number
-are ignored, so its last chunk reaches to the end of the text.
+text that repeats itself can have many more; all of them are in its signature, since a
+larger block size often leaves such a text with no chunk end at all.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def text_fingerprints(texts: pa.Array) -> Iterator[str]:
                 block *= 2
             ends = np.flatnonzero((rolled & np.uint32(block - 1)) == block - 1)
             wider = ends[(rolled[ends] & np.uint32(2 * block - 1)) == 2 * block - 1]
-            yield f"{block}:{_signature(own, ends[:2 * CHUNKS - 1])}:{_signature(own, wider[:2 * CHUNKS - 1])}"
+            yield f"{block}:{_signature(own, ends)}:{_signature(own, wider)}"
 
 
 def with_fingerprints(rows: DataFrame, columns: dict[str, str]) -> DataFrame:

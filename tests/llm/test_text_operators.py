@@ -250,3 +250,13 @@ def test_fingerprints_follow_edits(spark, words):
     near = {r.k: r.near for r in with_fingerprints(rows, {"x": "fx", "y": "fy"}).withColumn("near", likeness(F.col("fx"), F.col("fy"))).collect()}
     assert near[1] == 1 and near[2] > 0.5 and near[3] < 0.2 and near[4] == 1
     assert len(set(text_fingerprints(pa.array(["", None])))) == 1
+
+
+def test_fingerprints_cover_texts_that_repeat_themselves(spark, words):
+    pick = random.Random(12)
+    lines = (" ".join(pick.choices(words, k=6)) + "\n" for _ in itertools.count())
+    # A line with a chunk end at the block size of the whole text, so that every repetition ends a chunk.
+    a = next(text for text in (line * 400 for line in lines) if len(next(text_fingerprints(pa.array([text]))).split(":")[1]) > 100)
+    b = a[: len(a) // 2] + " ".join(pick.choices(words, k=3000))[: len(a) // 2]
+    rows = with_fingerprints(spark.createDataFrame([(a, b)], "x string, y string"), {"x": "fx", "y": "fy"})
+    assert 0.3 < rows.select(likeness(F.col("fx"), F.col("fy"))).first()[0] < 0.7
