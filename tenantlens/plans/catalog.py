@@ -7,8 +7,10 @@ entry (snapshot date, then file, then position), chosen **before** exploding
 artifacts, so artifacts dropped between scans disappear while workspaces
 absent from a partial scan keep their older entry.
 
-Choosing the current entry is an aggregate (``max_by``) keyed by workspace
-id, so the shuffle carries at most one entry per workspace per map task.
+Current entries are found in two steps. The first reads only workspace ids and
+places and finds the newest place of each id. The second joins these places, a
+short list for each scan file, with the scans, so the nested workspaces are
+neither shuffled nor sorted while the lists are small enough to broadcast.
 Every catalog table below is then a chain of narrow ``explode`` projections
 of the current entries: no further shuffle except where a table asks for
 distinct rows or a per-key aggregate.
@@ -68,42 +70,44 @@ def _field_getter(name: str):
     return lambda element: element.getField(name)
 
 
+def current_places(scans: DataFrame) -> DataFrame:
+    """(source_file, places): where each file holds the newest entry of a workspace id."""
+    ids = scans.select("source_file", F.posexplode("workspaces.id").alias("ws_pos", "WorkspaceId")) \
+        .withColumn("SnapshotDate", snapshot_date("source_file"))
+    newest = latest_per_key(ids, ["WorkspaceId"], list(ENTRY_ORDER))
+    return newest.groupBy("source_file").agg(F.collect_set("ws_pos").alias("places"))
+
+
 def current_entries(scans: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Each workspace id's newest scan entry; null ids are left out.
 
-    ``fields`` names the entry fields a job reads. When given, each field is
-    taken from the ``workspaces`` array before it is exploded (a per-field
-    array the Parquet reader can prune to) and the fields are zipped back by
-    position, so the reader skips every other nested array of the workspace
-    tree and the shuffle that picks the newest entry carries only what the
-    job needs. Positions, and therefore the choice of entry, are unchanged.
-    A dotted name such as ``reports.id`` keeps the array field ``reports``
-    as an array of that one sub-field: same length and enough to count
-    elements, without carrying the elements' payload through the shuffle.
+    A file may be given once only. ``fields`` names the entry fields a job reads.
+    When given, each field is taken from the ``workspaces`` array before it is
+    exploded (a per-field array the Parquet reader can prune to) and the fields are
+    zipped back by position, so the reader skips every other nested array of the
+    workspace tree. A dotted name such as ``reports.id`` keeps the array field
+    ``reports`` as an array of that one sub-field: same length and enough to count
+    elements.
     """
-    if fields is None:
-        entries = scan_entries(scans)
-    else:
-        keep = ["id", *[f for f in dict.fromkeys(fields) if f != "id"]]
-        element = scans.schema["workspaces"].dataType.elementType
-        w = F.col("workspaces")
+    element = scans.schema["workspaces"].dataType.elementType
+    entries = F.col("workspaces")
+    if fields is not None:
         columns, types = [], []
-        for f in keep:
+        for f in dict.fromkeys(["id", *fields]):
             name, _, sub = f.partition(".")
             if sub:
                 inner = element[name].dataType.elementType[sub].dataType
-                columns.append(F.transform(w[name], _field_getter(sub)))
+                columns.append(F.transform(entries[name], _field_getter(sub)))
                 types.append(T.StructField(name, T.ArrayType(inner)))
             else:
-                columns.append(w[name])
+                columns.append(entries[name])
                 types.append(element[name])
-        zipped = F.arrays_zip(*columns).cast(T.ArrayType(T.StructType(types)))
-        entries = scans.select("source_file", F.posexplode(zipped).alias("ws_pos", "ws")).select(
-            "source_file", F.col("ws_pos").cast("int").alias("ws_pos"),
-            snapshot_date("source_file").alias("SnapshotDate"),
-            F.col("source_file").endswith(FULL_SCAN_SUFFIX).alias("IsFullScan"), "ws")
-    entries = entries.withColumn("WorkspaceId", F.col("ws.id"))
-    return latest_per_key(entries, ["WorkspaceId"], list(ENTRY_ORDER))
+        entries = F.arrays_zip(*columns).cast(T.ArrayType(T.StructType(types)))
+    files = scans.select("source_file", entries.alias("workspaces")).join(current_places(scans), "source_file")
+    entries = files.select("source_file", "places", F.posexplode("workspaces").alias("ws_pos", "ws"))
+    return entries.where(F.array_contains("places", F.col("ws_pos"))).select(
+        "source_file", F.col("ws_pos").cast("int").alias("ws_pos"), snapshot_date("source_file").alias("SnapshotDate"),
+        F.col("source_file").endswith(FULL_SCAN_SUFFIX).alias("IsFullScan"), "ws", F.col("ws.id").alias("WorkspaceId"))
 
 
 def materialized_current(scans: DataFrame) -> DataFrame:
@@ -610,63 +614,8 @@ def refresh_schedule_load(t: Mapping[str, DataFrame]) -> DataFrame:
         F.count_distinct("DatasetId").cast("bigint").alias("dataset_count"))
 
 
-WORKSPACE_ARTIFACT_TABLES = ("catalog_reports", "catalog_dashboards", "catalog_dataflows",
-                             "catalog_datamarts")
-
-
-def filter_catalog(t: Mapping[str, DataFrame], workspace_id: str | None = None,
-                   dataset_id: str | None = None) -> dict[str, DataFrame]:
-    """Narrows the curated catalog tables to a chosen workspace and/or dataset.
-
-    The selection follows the catalog's relationships: workspace artifacts by
-    workspace; datasets and their children (tables, columns, measures,
-    expressions, roles, schedules, usages) through the chosen datasets;
-    reports also through the dataset they are built on; data-source instances
-    through the usages of the chosen datasets; and the workspace table
-    through the chosen datasets' workspaces. The chosen key sets are small
-    (one workspace's datasets), so the semi joins broadcast them.
-    """
-    ds = t["catalog_datasets"]
-    if workspace_id is not None:
-        ds = ds.where(F.col("WorkspaceId") == workspace_id)
-    if dataset_id is not None:
-        ds = ds.where(F.col("DatasetId") == dataset_id)
-    chosen = ds.select("DatasetId").distinct()
-    owners = ds.select("WorkspaceId").distinct()
-    out: dict[str, DataFrame] = {}
-    for name, df in t.items():
-        if name == "catalog_workspaces":
-            if workspace_id is not None:
-                df = df.where(F.col("WorkspaceId") == workspace_id)
-            if dataset_id is not None:
-                df = df.join(owners, "WorkspaceId", "left_semi")
-        elif name in WORKSPACE_ARTIFACT_TABLES:
-            if workspace_id is not None:
-                df = df.where(F.col("WorkspaceId") == workspace_id)
-            if dataset_id is not None:
-                df = (df.where(F.col("DatasetId") == dataset_id) if name == "catalog_reports"
-                      else df.join(owners, "WorkspaceId", "left_semi"))
-        elif name == "datasource_instances":
-            continue
-        elif "DatasetId" in df.columns and (workspace_id is not None or dataset_id is not None):
-            df = df.join(chosen, "DatasetId", "left_semi")
-        out[name] = df
-    if "datasource_instances" in t:
-        used = out["datasource_usages"].select("DatasourceInstanceId").distinct() \
-            if (workspace_id is not None or dataset_id is not None) else None
-        inst = t["datasource_instances"]
-        out["datasource_instances"] = inst if used is None else inst.join(used, "DatasourceInstanceId",
-                                                                         "left_semi")
-    return out
-
-
 # ---------------------------------------------------------------- jobs over a feed root
 
-def _curated(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    scans = _scans(spark, root)
-    return curated_catalog(scans, materialized_current(scans))
-
-
 def run_scan_workspaces(spark: SparkSession, root: str) -> DataFrame:
     return scan_workspaces(_scans(spark, root))
 
@@ -685,8 +634,19 @@ def _artifact_entries(spark: SparkSession, root: str, field: str) -> DataFrame:
     return _current(spark, root, "name", "type", field)
 
 
-def _datasets(spark: SparkSession, root: str) -> DataFrame:
-    return current_datasets(_artifact_entries(spark, root, "datasets"))
+def _datasets(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """Current datasets with id, name and the named fields only."""
+    paths = ["source_file", "workspaces.id", "workspaces.name", "workspaces.type"]
+    paths += [f"workspaces.datasets.{field}" for field in ("id", "name", *fields)]
+    return current_datasets(current_entries(read_table(spark, root, "catalog_scans", paths)))
+
+
+#: Dataset fields that ``catalog_datasets`` reads; of counted arrays, one field of each element.
+DATASET_FIELDS = (
+    "configuredBy", "configuredById", "modifiedBy", "createdDate", "modifiedDateTime", "targetStorageMode", "contentProviderType",
+    "isRefreshable", "isEffectiveIdentityRequired", "isEffectiveIdentityRolesRequired", "sensitivityLabel", "endorsementDetails",
+    "tables.name", "roles.name", "datasourceUsages.datasourceInstanceId",
+)
 
 
 def run_catalog_workspaces(spark, root):
@@ -694,7 +654,7 @@ def run_catalog_workspaces(spark, root):
 
 
 def run_catalog_datasets(spark, root):
-    return catalog_datasets(_datasets(spark, root))
+    return catalog_datasets(_datasets(spark, root, *DATASET_FIELDS))
 
 
 def run_catalog_reports(spark, root):
@@ -714,39 +674,41 @@ def run_catalog_datamarts(spark, root):
 
 
 def run_dataset_tables(spark, root):
-    return dataset_tables(_datasets(spark, root))
+    return dataset_tables(_datasets(spark, root, "tables.name", "tables.isHidden", "tables.storageMode",
+                                    "tables.columns.name", "tables.measures.name", "tables.source"))
 
 
 def run_dataset_columns(spark, root):
-    return dataset_columns(_datasets(spark, root))
+    return dataset_columns(_datasets(spark, root, "tables.name", "tables.columns"))
 
 
 def run_dataset_measures(spark, root):
-    return dataset_measures(_datasets(spark, root))
+    return dataset_measures(_datasets(spark, root, "tables.name", "tables.measures"))
 
 
 def run_dataset_expressions(spark, root):
-    return dataset_expressions(_datasets(spark, root))
+    return dataset_expressions(_datasets(spark, root, "expressions.name", "expressions.description"))
 
 
 def run_dataset_roles(spark, root):
-    return dataset_roles(_datasets(spark, root))
+    return dataset_roles(_datasets(spark, root, "roles.name", "roles.modelPermission", "roles.members.memberId",
+                                   "roles.tablePermissions.name"))
 
 
 def run_dataset_role_members(spark, root):
-    return dataset_role_members(_datasets(spark, root))
+    return dataset_role_members(_datasets(spark, root, "roles.name", "roles.members"))
 
 
 def run_refresh_schedules(spark, root):
-    return refresh_schedules(_datasets(spark, root))
+    return refresh_schedules(_datasets(spark, root, "refreshSchedule"))
 
 
 def run_refresh_schedule_days(spark, root):
-    return refresh_schedule_days(_datasets(spark, root))
+    return refresh_schedule_days(_datasets(spark, root, "refreshSchedule.days"))
 
 
 def run_refresh_schedule_times(spark, root):
-    return refresh_schedule_times(_datasets(spark, root))
+    return refresh_schedule_times(_datasets(spark, root, "refreshSchedule.times"))
 
 
 def run_datasource_instances(spark, root):
@@ -766,23 +728,40 @@ def run_artifact_relations(spark, root):
 
 
 def run_upstream_dataset_links(spark, root):
-    return upstream_dataset_links(_datasets(spark, root))
+    return upstream_dataset_links(_datasets(spark, root, "upstreamDatasets"))
 
 
 def run_role_table_permissions(spark, root):
-    return role_table_permissions(_datasets(spark, root))
+    return role_table_permissions(_datasets(spark, root, "roles.name", "roles.tablePermissions"))
 
 
 def run_workspace_dataset_pairs(spark, root):
     return workspace_dataset_pairs(_scans(spark, root))
 
 
+#: Job of each curated table; each reads its own fields only.
+TABLE_JOBS = {
+    "catalog_workspaces": run_catalog_workspaces, "catalog_datasets": run_catalog_datasets, "catalog_reports": run_catalog_reports,
+    "catalog_dashboards": run_catalog_dashboards, "catalog_dataflows": run_catalog_dataflows, "catalog_datamarts": run_catalog_datamarts,
+    "dataset_tables": run_dataset_tables, "dataset_columns": run_dataset_columns, "dataset_measures": run_dataset_measures,
+    "dataset_expressions": run_dataset_expressions, "dataset_roles": run_dataset_roles,
+    "dataset_role_members": run_dataset_role_members, "refresh_schedules": run_refresh_schedules,
+    "refresh_schedule_days": run_refresh_schedule_days, "refresh_schedule_times": run_refresh_schedule_times,
+    "datasource_instances": run_datasource_instances, "datasource_usages": run_datasource_usages,
+}
+
+
+def _curated(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
+    return {name: TABLE_JOBS[name](spark, root) for name in names}
+
+
 def run_governance_measures(spark, root):
-    return governance_measures(_curated(spark, root))
+    return governance_measures(_curated(spark, root, "catalog_workspaces", "catalog_reports", "catalog_datasets", "dataset_tables",
+                                        "dataset_columns", "dataset_roles", "dataset_role_members"))
 
 
 def run_estate_overview(spark, root):
-    return estate_overview(_curated(spark, root))
+    return estate_overview(_curated(spark, root, *(name for _, name in ESTATE_KINDS)))
 
 
 def run_workspace_inventory(spark, root):
@@ -790,26 +769,9 @@ def run_workspace_inventory(spark, root):
 
 
 def run_model_complexity(spark, root):
-    scans = _scans(spark, root)
-    current = materialized_current(scans)
-    return model_complexity(curated_catalog(scans, current), current_datasets(current))
+    tables = _curated(spark, root, "catalog_datasets", "catalog_reports", "dataset_tables", "dataset_columns")
+    return model_complexity(tables, _datasets(spark, root, "tables.name", "tables.measures.name"))
 
 
 def run_refresh_schedule_load(spark, root):
-    return refresh_schedule_load(_curated(spark, root))
-
-
-def run_filter_catalog(spark, root):
-    """Drill-through to the workspace holding the most current datasets: the
-    narrowed curated tables, as (table_name, row_count)."""
-    tables = _curated(spark, root)
-    busiest = tables["catalog_workspaces"].orderBy(F.col("DatasetCount").desc(), F.col("WorkspaceId")) \
-        .select("WorkspaceId").first()
-    narrowed = filter_catalog(tables, workspace_id=busiest[0] if busiest else None)
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-               .select(F.lit(name).alias("table_name"), "row_count")
-             for name, df in narrowed.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return refresh_schedule_load(_curated(spark, root, "refresh_schedules", "refresh_schedule_days", "refresh_schedule_times"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.derive import landed_feed, snapshot_parts
 from tenantlens.operators.text import chunk_documents
-from tenantlens.sources.tables import FEEDS, read_table
+from tenantlens.sources.tables import read_table
 
 
 def snapshot_dates(paths: DataFrame, path_col: str = "source_file") -> DataFrame:
@@ -40,8 +40,15 @@ def landed_file_index(tables: list[DataFrame], suffix: str | None = None) -> Dat
     return out
 
 
+#: Feeds of the file index: those the service's activity, catalog, directory and gateway reports read.
+INDEXED_FEEDS = (
+    "activity_events", "catalog_scans", "directory_users", "subscribed_skus", "directory_groups", "group_members",
+    "dataset_refreshes", "capacities", "gateways", "gateway_datasources", "gateway_checks", "gateway_users",
+)
+
+
 def run_landed_file_index(spark: SparkSession, root: str) -> DataFrame:
-    return landed_file_index([read_table(spark, root, t).select("source_file") for t in FEEDS])
+    return landed_file_index([read_table(spark, root, t).select("source_file") for t in INDEXED_FEEDS])
 
 
 def run_snapshot_dates(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,11 @@ filters of whatever job reads the table down into the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 FEEDS = (
     "activity_events",
@@ -55,9 +58,37 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The named feed table under ``root``."""
-    return spark.read.parquet(table_path(root, name))
+def narrow_type(dtype: T.DataType, paths: Iterable[str]) -> T.DataType:
+    """The type with only the fields that dotted ``paths`` name, through structs and arrays of structs.
+
+    An empty path keeps everything below it. Names that the type lacks raise ``KeyError``.
+    """
+    paths = list(paths)
+    if "" in paths:
+        return dtype
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(narrow_type(dtype.elementType, paths), dtype.containsNull)
+    wanted: dict[str, list[str]] = {}
+    for path in paths:
+        name, _, rest = path.partition(".")
+        wanted.setdefault(name, []).append(rest)
+    if missing := wanted.keys() - set(dtype.fieldNames()):
+        raise KeyError(f"no such fields: {sorted(missing)}")
+    return T.StructType([T.StructField(f.name, narrow_type(f.dataType, wanted[f.name]), f.nullable)
+                         for f in dtype.fields if f.name in wanted])
+
+
+def read_table(spark: SparkSession, root: str, name: str, fields: Iterable[str] | None = None) -> DataFrame:
+    """The named feed table under ``root``.
+
+    With ``fields`` (dotted paths such as ``workspaces.datasets.id``) the files are read
+    with a schema of these alone, so no other part of a nested column is read, also
+    where the optimizer could not tell after several generators.
+    """
+    table = spark.read.parquet(table_path(root, name))
+    if fields is None:
+        return table
+    return spark.read.schema(narrow_type(table.schema, fields)).parquet(table_path(root, name))
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
