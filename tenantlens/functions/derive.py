@@ -109,11 +109,13 @@ def connection_fields(text: str | Column, members: Iterable[str] | None = None)
     """Named members of a connection-details JSON object, plus its compact text.
 
     Junk or null text acts as an empty object: members are null and the text is '{}'.
+    In the compact text, numbers, objects and lists stay what they are.
     """
     parsed = json_object_map(text)
     wanted = list(members) if members is not None else list(CONNECTION_MEMBERS)
     out = {name: F.try_element_at(parsed, F.lit(CONNECTION_MEMBERS[name])) for name in wanted}
-    out["ConnectionDetails"] = F.coalesce(F.to_json(parsed), F.lit("{}"))
+    typed = F.from_json(_col(text), "map<string,variant>")
+    out["ConnectionDetails"] = F.coalesce(F.to_json(typed), F.lit("{}"))
     return out
 
 

@@ -378,7 +378,9 @@ def datasource_instances(scans: DataFrame) -> DataFrame:
 
 
 def scan_dataset_usages(scans: DataFrame) -> DataFrame:
-    """Every dataset-to-source usage of every entry of every file (not only current)."""
+    """Every dataset-to-source usage of every entry of every file (not only current).
+
+    A usage that names no instance has a null ``DatasourceInstanceId``."""
     entries = scan_entries(scans)
     ds = entries.select("source_file", "ws_pos", "SnapshotDate",
                         F.col("ws.id").alias("WorkspaceId"), F.col("ws.name").alias("WorkspaceName"),
@@ -388,13 +390,12 @@ def scan_dataset_usages(scans: DataFrame) -> DataFrame:
     return ds.select("source_file", "ws_pos", "ds_pos", "SnapshotDate", "WorkspaceId",
                      "WorkspaceName", "DatasetId", F.col("d.name").alias("DatasetName"),
                      F.posexplode("d.datasourceUsages").alias("u_pos", "u")) \
-        .withColumn("DatasourceInstanceId", F.col("u.datasourceInstanceId")) \
-        .where(F.col("DatasourceInstanceId").isNotNull())
+        .withColumn("DatasourceInstanceId", F.col("u.datasourceInstanceId"))
 
 
 def datasource_usages(scans: DataFrame) -> DataFrame:
     """Keyed dataset-to-source edges per snapshot date over every scan."""
-    usages = scan_dataset_usages(scans).select(
+    usages = scan_dataset_usages(scans).where(F.col("DatasourceInstanceId").isNotNull()).select(
         "DatasetId", "DatasourceInstanceId", "SnapshotDate", "source_file", "ws_pos", "ds_pos",
         "u_pos", "WorkspaceId", "WorkspaceName", "DatasetName")
     keys = ["DatasetId", "DatasourceInstanceId", "SnapshotDate"]

@@ -9,6 +9,7 @@ and reports ``(table_name, row_count)`` read back from what was written.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tenantlens.plans import catalog, directory, gateway
 from tenantlens.session import scratch_dir
 from tenantlens.sources.sinks import promote_tables, upsert, with_earlier_snapshots, write_new_version
-from tenantlens.sources.tables import read_feed, read_table
+from tenantlens.sources.tables import read_feed, read_feed_files, read_table
 
 PARTITIONED_BY_DATE = dict.fromkeys(
     ("datasource_usages", "datasource_details", "datasource_connectivity", "datasource_access",
@@ -63,16 +64,37 @@ def curate_catalog(scans: DataFrame, root: str) -> dict[str, str]:
         scans.unpersist()
 
 
+GATEWAY_FEEDS = ("gateways", "gateway_datasources", "gateway_checks", "gateway_users", "capacities")
+
+
 def curate_gateways(feeds: Mapping[str, DataFrame], root: str) -> dict[str, str]:
-    """Writes the six gateway and capacity tables, each feed read once."""
-    held = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in feeds.items()}
+    """Writes the six gateway and capacity tables, each feed read once.
+
+    Rows are kept by snapshot date beside ``root``, in ``<root>_feeds``, and the tables
+    are built from all of them: a run for one date replaces that date and keeps the rest.
+    """
+    kept = {name: with_earlier_snapshots(feeds[name], f"{root.rstrip('/')}_feeds/{name}") for name in GATEWAY_FEEDS}
+    return write_tables(gateway.gateway_tables(*(kept[name] for name in GATEWAY_FEEDS)), root)
+
+
+def curate_landed_gateways(spark: SparkSession, landed: str, root: str) -> tuple[dict[str, str], DataFrame]:
+    """Curates the gateway feeds that landed under ``landed``; returns the tables' paths and the rejected files.
+
+    Rejected (feed, file), written to ``<root>_rejects``, are the files that gave no rows,
+    as they could not be read under the declared fields or hold none.
+    """
+    rows, missing = {}, []
     try:
-        tables = gateway.gateway_tables(held["gateways"], held["gateway_datasources"],
-                                        held["gateway_checks"], held["gateway_users"], held["capacities"])
-        return write_tables(tables, root)
+        for name in GATEWAY_FEEDS:
+            found, files = read_feed_files(spark, landed, name)
+            rows[name] = found.persist(StorageLevel.MEMORY_AND_DISK)
+            missing.append(files.join(rows[name].select("file").distinct(), "file", "left_anti").select("feed", "file"))
+        reduce(DataFrame.unionByName, missing).write.mode("overwrite").parquet(f"{root.rstrip('/')}_rejects")
+        paths = curate_gateways({name: found.drop("file") for name, found in rows.items()}, root)
     finally:
-        for v in held.values():
-            v.unpersist()
+        for found in rows.values():
+            found.unpersist()
+    return paths, spark.read.schema("feed string, file string").parquet(f"{root.rstrip('/')}_rejects")
 
 
 def directory_tables(users: DataFrame, skus: DataFrame, groups: DataFrame,
@@ -113,10 +135,8 @@ def run_table_promotion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_gateway_curation(spark: SparkSession, root: str) -> DataFrame:
-    out = scratch_dir(spark, "gateways")
-    feeds = {n: read_feed(spark, root, n) for n in
-             ("gateways", "gateway_datasources", "gateway_checks", "gateway_users", "capacities")}
-    return row_counts(spark, curate_gateways(feeds, out))
+    paths, _ = curate_landed_gateways(spark, root, scratch_dir(spark, "gateways"))
+    return row_counts(spark, paths)
 
 
 def run_directory_curation(spark: SparkSession, root: str) -> DataFrame:

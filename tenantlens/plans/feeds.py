@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.functions.derive import snapshot_date, utc_timestamp
-from tenantlens.operators.reshape import array_fields, drop_blank_keys, project_scalars
+from tenantlens.functions.derive import utc_timestamp
+from tenantlens.operators.reshape import array_fields, project_scalars
 from tenantlens.operators.snapshots import latest_per_key
 from tenantlens.plans import catalog
 from tenantlens.plans.gateway import capacity_list
@@ -61,13 +61,16 @@ def item_inventory(scans: DataFrame) -> DataFrame:
 
 
 def app_snapshots(scans: DataFrame) -> DataFrame:
-    """Published apps per scan day: each app id with its workspaces and the reports it carries."""
+    """Published apps per scan day: each app id with its workspace and the reports it carries.
+
+    Of several workspaces, the one with the smallest id is named."""
     reports = catalog.scan_entries(scans).select(
         "SnapshotDate", F.col("ws.id").alias("WorkspaceId"), F.col("ws.name").alias("WorkspaceName"),
         F.explode("ws.reports").alias("r")).where(F.col("r.appId").isNotNull())
     return reports.groupBy("SnapshotDate", F.col("r.appId").alias("AppId")).agg(
-        F.min("WorkspaceId").alias("WorkspaceId"), F.min("WorkspaceName").alias("WorkspaceName"),
-        F.count_distinct("r.id").cast("bigint").alias("ReportCount"))
+        F.min(F.struct(F.col("WorkspaceId").isNull(), "WorkspaceId", "WorkspaceName")).alias("w"),
+        F.count_distinct("r.id").cast("bigint").alias("ReportCount")) \
+        .select("SnapshotDate", "AppId", "w.WorkspaceId", "w.WorkspaceName", "ReportCount")
 
 
 def domain_workspaces(scans: DataFrame) -> DataFrame:
@@ -106,9 +109,9 @@ def refresh_history(refreshes: DataFrame, scans: DataFrame) -> DataFrame:
                 datasets.schema["d"].dataType.fieldNames() else F.lit(False))
     eligible = datasets.where(F.coalesce(d.getField("isRefreshable"), F.lit(False))
                               & ~F.coalesce(add_rows, F.lit(False))) \
-        .select(F.col("DatasetId").alias("dataset_id"), F.col("WorkspaceId").alias("ws_id"))
+        .select(F.col("DatasetId").alias("dataset_id"))
     runs = current_runs(refreshes)
-    return runs.join(eligible, "dataset_id").select(
+    return runs.join(eligible, "dataset_id", "left_semi").select(
         F.col("workspace_id"), F.col("workspace_name"), "dataset_id", "dataset_name", "id", "requestId",
         "refreshType", "status", utc_timestamp("startTime").alias("startTime"),
         utc_timestamp("endTime").alias("endTime"))
@@ -197,5 +200,3 @@ def run_modified_workspaces(spark, root):
     last_full = entries.where("IsFullScan").select(F.max("SnapshotDate").cast("timestamp")).scalar()
     return modified_workspaces(scans, as_of - F.expr("INTERVAL 7 DAYS"), last_full, as_of)
 
-
-__all__ = ["drop_blank_keys", "snapshot_date"]

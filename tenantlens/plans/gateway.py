@@ -24,7 +24,6 @@ from tenantlens.functions.derive import (
 from tenantlens.operators.reshape import drop_blank_keys
 from tenantlens.operators.snapshots import latest_per_key
 from tenantlens.plans import catalog
-from tenantlens.session import scratch_dir
 from tenantlens.sources.sinks import read_jdbc, write_jdbc
 from tenantlens.sources.tables import read_table
 
@@ -112,13 +111,12 @@ def capacity_list(capacities: DataFrame) -> DataFrame:
 
 def capacity_footprint(capacities: DataFrame, scans: DataFrame) -> DataFrame:
     """Current workspaces and their datasets per current capacity (0 when none)."""
-    current = catalog.materialized_current(scans)
-    ws = catalog.catalog_workspaces(current).select("WorkspaceId", "CapacityId")
-    ds = catalog.catalog_datasets(catalog.current_datasets(current)).select("WorkspaceId")
-    ws_counts = ws.groupBy("CapacityId").agg(F.count(F.lit(1)).alias("workspace_count"))
-    ds_counts = ds.join(ws, "WorkspaceId").groupBy("CapacityId").agg(F.count(F.lit(1)).alias("dataset_count"))
+    current = catalog.current_entries(scans, ["capacityId", "datasets.id"])
+    named = F.filter("ws.datasets", lambda dataset_id: dataset_id != "")
+    counts = current.groupBy(F.col("ws.capacityId").alias("CapacityId")).agg(
+        F.count(F.lit(1)).alias("workspace_count"), F.sum(array_count(named)).alias("dataset_count"))
     caps = capacity_list(capacities).select("CapacityId", "CapacityName", "Sku", "State")
-    out = caps.join(ws_counts, "CapacityId", "left").join(ds_counts, "CapacityId", "left")
+    out = caps.join(counts, "CapacityId", "left")
     return out.select("CapacityId", "CapacityName", "Sku", "State",
                       F.coalesce("workspace_count", F.lit(0)).cast("bigint").alias("workspace_count"),
                       F.coalesce("dataset_count", F.lit(0)).cast("bigint").alias("dataset_count"))
@@ -128,7 +126,9 @@ def capacity_footprint(capacities: DataFrame, scans: DataFrame) -> DataFrame:
 
 def gateway_impact(scans: DataFrame, datasources: DataFrame) -> DataFrame:
     """Scan usages linked to the same file's instance and to the gateway's current
-    source definition, over all snapshots; distinct over all columns."""
+    source definition, over all snapshots; distinct over all columns.
+
+    A usage without an instance id, or whose instance is not listed, keeps nulls there."""
     usages = catalog.scan_dataset_usages(scans).select(
         "source_file", "SnapshotDate", "WorkspaceName", "DatasetId", "DatasetName", "DatasourceInstanceId")
     inst = scans.select("source_file", F.explode("datasourceInstances").alias("i")).select(
@@ -138,15 +138,12 @@ def gateway_impact(scans: DataFrame, datasources: DataFrame) -> DataFrame:
                                                    ["Server", "Database", "Url", "Path"]).items()
           if k != "ConnectionDetails"])
     inst = drop_blank_keys(inst, "DatasourceInstanceId")
-    defs = gateway_datasource_list(datasources).select(
-        F.col("DatasourceId").alias("DatasourceInstanceId"),
-        F.col("DatasourceType").alias("GatewayDatasourceType"), "CredentialType",
-        F.col("ConnectionDetails").alias("GatewayConnectionDetails"))
-    names = current_rows(datasources, "id").select(
-        F.col("id").alias("DatasourceInstanceId"),
-        F.coalesce("name", "datasourceName").alias("GatewayDatasourceName"))
+    defs = current_rows(datasources, "id").select(
+        F.col("id").alias("DatasourceInstanceId"), F.coalesce("name", "datasourceName").alias("GatewayDatasourceName"),
+        F.col("datasourceType").alias("GatewayDatasourceType"), F.col("credentialType").alias("CredentialType"),
+        F.col("connectionDetails").alias("GatewayConnectionDetails"))
     linked = usages.join(inst, ["source_file", "DatasourceInstanceId"], "left") \
-        .join(defs.join(names, "DatasourceInstanceId"), "DatasourceInstanceId", "left")
+        .join(defs, "DatasourceInstanceId", "left")
     return linked.select(
         "WorkspaceName", "DatasetId", "DatasetName", "DatasourceInstanceId", "DatasourceType", "GatewayId",
         "Server", "Database", "Url", "Path", "GatewayDatasourceName", "GatewayDatasourceType",

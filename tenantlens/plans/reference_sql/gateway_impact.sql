@@ -20,6 +20,5 @@ impact AS (
            g.credentialType AS CredentialType, g.connectionDetails AS GatewayConnectionDetails, u.SnapshotDate
     FROM u LEFT JOIN ii ON ii.source_file = u.source_file AND ii.DatasourceInstanceId = u.DatasourceInstanceId
     LEFT JOIN dsrc AS g ON g.id = u.DatasourceInstanceId
-    WHERE u.DatasourceInstanceId IS NOT NULL
 )
 SELECT * FROM impact

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEEDS = (
@@ -92,10 +93,30 @@ def read_table(spark: SparkSession, root: str, name: str, fields: Iterable[str]
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The named directory or gateway feed; an empty table with its fields if it has not landed."""
+    """The named directory or gateway feed with its declared fields; an empty table if it has not landed."""
+    schema = f"{FEED_SCHEMAS[name]}, source_file string"
     try:
-        return read_table(spark, root, name)
+        return spark.read.schema(schema).parquet(table_path(root, name))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], f"{FEED_SCHEMAS[name]}, source_file string")
+        return spark.createDataFrame([], schema)
+
+
+def read_feed_files(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """A feed read file by file: (rows with the ``file`` they came from, all landed files as ``feed`` and ``file``).
+
+    A file that cannot be read, or whose fields do not fit the declared ones, gives no
+    rows and stops nothing: it is then among the files, but not in the rows.
+    """
+    schema = f"{FEED_SCHEMAS[name]}, source_file string"
+    path = table_path(root, name)
+    try:
+        rows = spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(path)
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], f"{schema}, file string"), spark.createDataFrame([], "feed string, file string")
+    return (rows.withColumn("file", F.col("_metadata.file_path")),
+            files.select(F.lit(name).alias("feed"), F.col("_metadata.file_path").alias("file")))

@@ -73,4 +73,10 @@ def test_connection_fields_junk_acts_as_empty_object(spark):
     rows = df.select(*[v.alias(k) for k, v in cols.items()]).collect()
     assert rows[0].Server == "s1" and rows[0].Database == "d1" and rows[0].Url is None
     assert [r.ConnectionDetails for r in rows[1:4]] == ["{}", "{}", "{}"]
-    assert rows[4].Url == "u" and rows[4].ConnectionDetails == '{"url":"u","port":"5"}'
+    assert rows[4].Url == "u" and rows[4].ConnectionDetails == '{"url":"u","port":5}'
+
+
+def test_connection_text_keeps_types(spark):
+    df = spark.createDataFrame([('{"port": 5, "server": "s", "tls": true, "list": [1, "a"], "none": null}',), ("junk",), (None,)], "t string")
+    got = [tuple(r) for r in df.select(*[v.alias(k) for k, v in connection_fields("t", ["Server"]).items()]).collect()]
+    assert got == [("s", '{"port":5,"server":"s","tls":true,"list":[1,"a"],"none":null}'), (None, "{}"), (None, "{}")]
