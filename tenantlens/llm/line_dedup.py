@@ -9,6 +9,11 @@ words (prefix filter). Places of that word and the sizes of the sets rule out mo
 lines that share it (positional and length filters), and the parity of hashed words
 rules out nearly all others, since it changes by at most one bit for each word that
 only one line has. What remains is verified on the words themselves.
+
+One match is enough to remove a line. So each line is first compared with the most
+repeated line among those that share one of its rarest words, which is the line that
+edited copies were made from. Lines that match it are settled, and the join only looks
+for matches of the others: a large group of near copies makes few pairs.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ LEAST_JOINED = 4
 COUNTERS = 1 << 16
 #: Parity bits of a line: 64 in the first column, or 256 in all four for lines with more than this many words.
 PARITY, SHORT_LINE = ["parity0", "parity1", "parity2", "parity3"], 100
+#: Words of a line, rarest first, under which it is compared with a leader. An edit may bring in rare words of its own.
+LED_WORDS = 3
 
 
 def _words(text: Column) -> Column:
@@ -69,26 +76,28 @@ def _described(docs: DataFrame, rarity: Column) -> DataFrame:
         own = F.filter("words", lambda word: F.shiftright(word, 6).bitwiseAND(F.lit(3)) == part)
         return F.when(n > SHORT_LINE, parity_of(own)).otherwise(F.lit(0).cast("long") if part else parity_of("words"))
 
-    prefix = F.slice("words", F.lit(1), n - F.floor((4 * n + 4) / 5).cast("int") + 1)
+    # Half of the hash is enough to bring lines together; a false meeting is found out like any other.
+    prefix = F.transform(F.slice("words", F.lit(1), n - F.floor((4 * n + 4) / 5).cast("int") + 1), lambda word: F.hash(word))
     return lines.select("doc_id", "place", F.xxhash64("words").alias("key"), n.alias("n"), *(parity(k).alias(name) for k, name in enumerate(PARITY)), prefix.alias("prefix"))
 
 
-def _similar(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """First occurrences (doc_id, place) of lines that match the first occurrence of an earlier, different line."""
-    distinct = lines.groupBy("key", "n", *PARITY).agg(F.min(F.struct("doc_id", "place")).alias("at"), F.any_value("prefix").alias("prefix"))
-    # Half of the hash is enough to bring lines together; a false meeting is found out like any other.
-    entries = (distinct.where(F.col("n") >= LEAST_JOINED).select("at.*", "n", *PARITY, F.posexplode("prefix").alias("rank", "word"))
-               .withColumn("word", F.hash("word")).repartition("word"))
-    a, b = entries.alias("a"), entries.alias("b")
-    total = F.col("a.n") + F.col("b.n")
-    left = F.least(F.col("a.n") - F.col("a.rank"), F.col("b.n") - F.col("b.rank"))
-    change = [F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in PARITY]
-    apart = F.when((F.col("a.n") > SHORT_LINE) & (F.col("b.n") > SHORT_LINE), sum(map(F.bit_count, change[1:]), F.bit_count(change[0])))
-    apart = apart.otherwise(F.bit_count(change[0].bitwiseXOR(change[1]).bitwiseXOR(change[2]).bitwiseXOR(change[3])))
-    earlier = (F.col("a.doc_id") < F.col("b.doc_id")) | ((F.col("a.doc_id") == F.col("b.doc_id")) & (F.col("a.place") < F.col("b.place")))
-    pairs = (a.join(b, "word").where((9 * apart <= total) & (9 * left >= 4 * total)
-                                     & (5 * F.col("a.n") >= 4 * F.col("b.n")) & (5 * F.col("b.n") >= 4 * F.col("a.n")) & earlier)
-             .select(F.struct("a.doc_id", "a.place").alias("first"), F.struct("b.doc_id", "b.place").alias("later")).distinct())
+def _apart(a: str, b: str) -> Column:
+    """Parity bits that differ, at most as many as there are words that only one line has."""
+    change = [F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}")) for name in PARITY]
+    long = (F.abs(f"{a}.n") > SHORT_LINE) & (F.abs(f"{b}.n") > SHORT_LINE)
+    return F.when(long, sum(map(F.bit_count, change[1:]), F.bit_count(change[0]))).otherwise(
+        F.bit_count(change[0].bitwiseXOR(change[1]).bitwiseXOR(change[2]).bitwiseXOR(change[3])))
+
+
+def _may_match(a: str, b: str) -> Column:
+    """Whether sizes and parities allow a similarity of 0.8, and a is the earlier line. A negative b.n allows none."""
+    n, m = F.abs(f"{a}.n"), F.col(f"{b}.n")
+    earlier = F.struct(f"{a}.doc_id", f"{a}.place") < F.struct(f"{b}.doc_id", f"{b}.place")
+    return (9 * _apart(a, b) <= n + m) & (5 * n >= 4 * m) & (5 * m >= 4 * n) & earlier
+
+
+def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Lines (doc_id, place) that have a similarity of 0.8 with the earlier line of a pair (first, later)."""
     pairs = stored(pairs, "line-pairs")
     ends = pairs.select(F.explode(F.array("first", "later")).alias("at")).distinct()
     wanted = bytearray(COUNTERS)
@@ -103,6 +112,33 @@ def _similar(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return both.where(9 * common >= 4 * (F.size("first_words") + F.size("later_words"))).select("later.*").distinct()
 
 
+def _led(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Lines (doc_id, place) that match the most repeated line under one of their rarest words."""
+    heads = distinct.select("doc_id", "place", "n", *PARITY, "copies", F.explode(F.slice("prefix", 1, LED_WORDS)).alias("word"))
+    leaders = heads.groupBy("word").agg(F.min(F.struct((-F.col("copies")).alias("order"), "doc_id", "place", "n", *PARITY)).alias("leader"))
+    pairs = leaders.select("word", "leader.*").alias("a").join(heads.alias("b"), "word").where(_may_match("a", "b"))
+    nearest = F.min(F.struct(_apart("a", "b").alias("apart"), F.struct("a.doc_id", "a.place").alias("first"))).alias("nearest")
+    return _verified(docs, pairs.groupBy(F.struct("b.doc_id", "b.place").alias("later")).agg(nearest).select("nearest.first", "later"))
+
+
+def _similar(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """First occurrences (doc_id, place) of lines that match the first occurrence of an earlier, different line."""
+    distinct = lines.where(F.col("n") >= LEAST_JOINED).groupBy("key", "n", *PARITY).agg(
+        F.min(F.struct("doc_id", "place")).alias("at"), F.any_value("prefix").alias("prefix"), F.count("*").alias("copies"))
+    distinct = stored(distinct.select("at.*", "n", *PARITY, "prefix", "copies"), "line-sets")
+    led = stored(_led(docs, distinct), "line-led")
+    # Settled lines can still match later ones. Their size is made negative, so that both sides of the join read one shuffle.
+    marked = distinct.join(led.withColumn("settled", F.lit(True)), ["doc_id", "place"], "left")
+    entries = marked.select("doc_id", "place", F.when(F.col("settled"), -F.col("n")).otherwise(F.col("n")).alias("n"), *PARITY,
+                            F.posexplode("prefix").alias("rank", "word")).repartition("word")
+    a, b = entries.alias("a"), entries.alias("b")
+    n, m = F.abs("a.n"), F.abs("b.n")
+    left = F.least(n - F.col("a.rank"), m - F.col("b.rank"))
+    pairs = a.join(b, "word").where((9 * left >= 4 * (n + m)) & _may_match("a", "b"))
+    pairs = pairs.select(F.struct("a.doc_id", "a.place").alias("first"), F.struct("b.doc_id", "b.place").alias("later")).distinct()
+    return led.unionByName(_verified(docs, pairs))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, place) of every line that matches an earlier line. ``docs`` has doc_id (bigint) and text."""
     lines = stored(_described(docs, _rarity(docs)), "lines")
@@ -122,11 +158,12 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     Rows without a doc_id are returned as they are. ``docs`` needs doc_id and text.
     """
     known = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    gone = repeated_lines(known).groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_set("place").alias("gone_places"))
-    joined = docs.join(gone, docs["doc_id"] == F.col("gone_id"), "left")
-    kept = F.filter(F.split(docs["text"], "\n"), lambda line, place: ~F.array_contains("gone_places", place))
-    text = F.when(F.col("gone_places").isNull(), docs["text"]).otherwise(F.array_join(kept, "\n")).alias("text")
-    return joined.select(*(text if name == "text" else docs[name] for name in docs.columns))
+    gone = repeated_lines(known).groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("place", F.lit(True)))).alias("places"))
+    joined = docs.alias("own").join(gone.alias("gone"), F.col("own.doc_id") == F.col("gone.doc_id"), "left")
+    places = F.col("gone.places")
+    kept = F.filter(F.split("own.text", "\n"), lambda line, place: F.try_element_at(places, place).isNull())
+    text = F.when(places.isNull(), F.col("own.text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    return joined.select(*(text if name == "text" else F.col(f"own.`{name}`") for name in docs.columns))
 
 
 def run_line_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -206,7 +206,7 @@ def _links(texts: DataFrame, entries: DataFrame, frequent: np.ndarray) -> DataFr
         entries_left, pairs_left = open_lists.agg(F.sum("members"), F.sum(F.col("members") * F.col("members") / 2)).first()
         if not entries_left:
             return found
-        rest = rest.join(open_lists.select("shingle"), "shingle")
+        rest = stored(rest.join(open_lists.select("shingle"), "shingle"), "shingle-open")
         if pairs_left <= PAIRS_PER_ENTRY * entries_left or (before and pairs_left > before / 2):
             break
         before, lists = pairs_left, rest.drop("component")
@@ -243,8 +243,8 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without those that link, directly or not, with a document of smaller doc_id."""
-    found = near_duplicate_components(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("repeat_id")).distinct()
-    return docs.join(found, docs["doc_id"] == F.col("repeat_id"), "left_anti")
+    found = near_duplicate_components(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.alias("own").join(found.alias("repeat"), F.col("own.doc_id") == F.col("repeat.doc_id"), "left_anti")
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -260,3 +260,18 @@ def test_fingerprints_cover_texts_that_repeat_themselves(spark, words):
     b = a[: len(a) // 2] + " ".join(pick.choices(words, k=3000))[: len(a) // 2]
     rows = with_fingerprints(spark.createDataFrame([(a, b)], "x string, y string"), {"x": "fx", "y": "fy"})
     assert 0.3 < rows.select(likeness(F.col("fx"), F.col("fy"))).first()[0] < 0.7
+
+
+def test_line_dedup_of_a_large_group_of_near_copies_equals_brute_force(spark, words):
+    """Made-up edits of one line, some of them similar to other edits only, and column names that the operator uses itself."""
+    pick = random.Random(12)
+    base = " ".join(words[:30])
+    lines = [edited(base, pick.choice([0, 0, 1, 2, 3, 4, 5]), pick, words) for _ in range(300)] + [" ".join(pick.sample(words, 12)) for _ in range(60)]
+    pick.shuffle(lines)
+    sets, kept = [set(line.split()) for line in lines], []
+    for k, own in enumerate(sets):
+        kept.append(all(5 * len(own & other) < 4 * len(own | other) for other in sets[:k]))
+    docs = spark.createDataFrame([(k, line, k, k) for k, line in enumerate(lines)], f"{DOCS}, gone_id long, places long")
+    found = without_repeated_lines(docs)
+    assert found.columns == docs.columns
+    assert {r.doc_id: r.text for r in found.collect()} == {k: line * kept[k] for k, line in enumerate(lines)}
