@@ -31,8 +31,9 @@ LEAST_JOINED = 4
 COUNTERS = 1 << 16
 #: Parity bits of a line: 64 in the first column, or 256 in all four for lines with more than this many words.
 PARITY, SHORT_LINE = ["parity0", "parity1", "parity2", "parity3"], 100
-#: Words of a line, rarest first, under which it is compared with a leader. An edit may bring in rare words of its own.
-LED_WORDS = 3
+#: Words of a line, rarest first, under which it can lead others, and under which it looks for a leader.
+#: The latter are more, since every edit may bring in a rare word of its own.
+LEADING_WORDS, LED_WORDS = 3, 8
 
 
 def _words(text: Column) -> Column:
@@ -114,9 +115,11 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _led(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Lines (doc_id, place) that match the most repeated line under one of their rarest words."""
-    heads = distinct.select("doc_id", "place", "n", *PARITY, "copies", F.explode(F.slice("prefix", 1, LED_WORDS)).alias("word"))
-    leaders = heads.groupBy("word").agg(F.min(F.struct((-F.col("copies")).alias("order"), "doc_id", "place", "n", *PARITY)).alias("leader"))
-    pairs = leaders.select("word", "leader.*").alias("a").join(heads.alias("b"), "word").where(_may_match("a", "b"))
+    def under(words: int, *more: str) -> DataFrame:
+        return distinct.select("doc_id", "place", "n", *PARITY, *more, F.explode(F.slice("prefix", 1, words)).alias("word"))
+
+    leaders = under(LEADING_WORDS, "copies").groupBy("word").agg(F.min(F.struct((-F.col("copies")).alias("order"), "doc_id", "place", "n", *PARITY)).alias("leader"))
+    pairs = leaders.select("word", "leader.*").alias("a").join(under(LED_WORDS).alias("b"), "word").where(_may_match("a", "b"))
     nearest = F.min(F.struct(_apart("a", "b").alias("apart"), F.struct("a.doc_id", "a.place").alias("first"))).alias("nearest")
     return _verified(docs, pairs.groupBy(F.struct("b.doc_id", "b.place").alias("later")).agg(nearest).select("nearest.first", "later"))
 
