@@ -8,13 +8,13 @@ narrow projection or generator over its parent: no shuffle, full codegen.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantlens.functions.derive import json_has_key
+from tenantlens.operators.schemas import as_type
 
 
 def conform(df: DataFrame, schema: T.StructType,
@@ -184,6 +184,17 @@ def unpivot_positions(df: DataFrame, ids: Sequence[str], array_col: str,
     return df.select(*ids, F.posexplode(F.col(array_col)).alias(pos_name, value_name))
 
 
+def unpivot_fields(df: DataFrame, ids: Sequence[str], struct_col: str,
+                   field_name: str = "field", value_name: str = "value") -> DataFrame:
+    """Melts a struct into (ids..., field, value) rows, one per field, nulls included.
+
+    Fields differ in type, so values are text; nested ones are JSON.
+    """
+    pairs = [F.struct(F.lit(f.name).alias(field_name), as_type(F.col(struct_col).getField(f.name), f.dataType, T.StringType()).alias(value_name))
+             for f in df.schema[struct_col].dataType.fields]
+    return df.select(*ids, F.inline(F.array(*pairs)))
+
+
 def drop_blank_keys(df: DataFrame, key: str) -> DataFrame:
     """Keeps rows whose key is neither null nor empty text."""
     return df.where(F.col(key).isNotNull() & (F.col(key) != ""))
@@ -192,8 +203,3 @@ def drop_blank_keys(df: DataFrame, key: str) -> DataFrame:
 def filter_has_key(df: DataFrame, text_col: str, key: str) -> DataFrame:
     """Rows whose JSON text holds an object member ``key`` at any depth."""
     return df.where(json_has_key(text_col, key))
-
-
-def union_snapshots(*dfs: DataFrame) -> DataFrame:
-    """Bag union by column name; columns absent from a part become null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)

@@ -23,6 +23,7 @@ from tenantlens.functions.derive import (
     snapshot_date,
     utc_timestamp,
 )
+from tenantlens.operators.reshape import unpivot_fields, unpivot_positions
 from tenantlens.operators.snapshots import latest_per_key
 from tenantlens.session import scratch_dir
 from tenantlens.sources.sinks import with_earlier_snapshots
@@ -85,6 +86,29 @@ def refresh_attempts(refreshes: DataFrame) -> DataFrame:
         .select("id", "requestId", *_attempt_columns())
 
 
+def refresh_attempt_fields(refreshes: DataFrame) -> DataFrame:
+    """Every field of every attempt of each run's current row, as text; positions count from 1."""
+    attempts = unpivot_positions(current_runs(refreshes), ["id"], "refreshAttempts", "Position", "attempt").where("attempt is not null")
+    return unpivot_fields(attempts.withColumn("Position", F.col("Position") + 1), ["id", "Position"], "attempt", "Field", "Value")
+
+
+def refresh_retries(refreshes: DataFrame) -> DataFrame:
+    """Attempts, failures and the time they took, by dataset and number of the attempt.
+
+    A run lands in several snapshots, so what they say of one attempt is taken together:
+    it failed if any of them has an error, and lasts from its least start to its greatest end.
+    """
+    attempts = unpivot_positions(refreshes, ["dataset_id", "id"], "refreshAttempts", "AttemptNumber", "a").where("a is not null")
+    each = attempts.groupBy("dataset_id", "id", (F.col("AttemptNumber") + 1).alias("AttemptNumber")).agg(
+        F.bool_or(F.col("a.serviceExceptionJson").isNotNull()).alias("failed"),
+        F.min(utc_timestamp("a.startTime")).alias("start"), F.max(utc_timestamp("a.endTime")).alias("end"))
+    micros = F.greatest(F.coalesce(F.unix_micros("end") - F.unix_micros("start"), F.lit(0)), F.lit(0))
+    seconds = lambda part: (F.coalesce(F.sum(part), F.lit(0)) / 1e6)
+    return each.withColumn("micros", micros).groupBy("dataset_id", "AttemptNumber").agg(
+        F.count(F.lit(1)).alias("Attempts"), F.count_if("failed").alias("FailedAttempts"),
+        seconds(F.col("micros")).alias("AttemptSeconds"), seconds(F.when(F.col("failed"), F.col("micros"))).alias("LostSeconds"))
+
+
 def runs_with_attempts(refreshes: DataFrame) -> DataFrame:
     """Current runs joined to their attempts; a run without attempts keeps one row."""
     runs = current_runs(refreshes)
@@ -185,6 +209,14 @@ def run_refresh_runs(spark, root):
     return refresh_runs(_refreshes(spark, root))
 
 
+def run_refresh_attempt_fields(spark: SparkSession, root: str) -> DataFrame:
+    return refresh_attempt_fields(_refreshes(spark, root))
+
+
+def run_refresh_retries(spark: SparkSession, root: str) -> DataFrame:
+    return refresh_retries(_refreshes(spark, root))
+
+
 def run_refresh_attempts(spark, root):
     return refresh_attempts(_refreshes(spark, root))
 

@@ -33,8 +33,17 @@ FEEDS = (
     "capacity_metrics",
 )
 
-#: Fields of the directory and gateway feeds, for days on which one of them did not land.
+#: Fields of the event, directory and gateway feeds, for days on which one of them did not land or did not send them all.
 FEED_SCHEMAS = {
+    "activity_events": "Id string, RecordType bigint, CreationTime string, Operation string, OrganizationId string, UserType bigint, UserKey string, "
+                       "Workload string, UserId string, ClientIP string, Activity string, ItemName string, WorkSpaceName string, DatasetName string, "
+                       "CapacityId string, CapacityName string, WorkspaceId string, ObjectId string, DatasetId string, DataConnectivityMode string, "
+                       "ArtifactId string, ArtifactName string, IsSuccess boolean, RequestId string, ActivityId string, RefreshType string, "
+                       "LastRefreshTime string, ArtifactKind string, RefreshEnforcementPolicy bigint, ItemId string, BillingType bigint, "
+                       "Datasets array<struct<DatasetId:string,DatasetName:string>>, ModelsSnapshots array<bigint>, "
+                       "ExportedArtifactInfo struct<ArtifactId:bigint,ArtifactType:string,ExportType:string>, "
+                       "Schedules struct<Days:array<string>,RefreshFrequency:string,Time:array<string>,TimeZone:string>, "
+                       "SubscriptionSchedule struct<Type:string,Time:array<string>,WeekDays:array<string>>",
     "directory_users": "id string, displayName string, userPrincipalName string, mail string, accountEnabled boolean, userType string, "
                        "assignedLicenses array<struct<skuId:string,disabledPlans:array<string>>>",
     "subscribed_skus": "id string, skuId string, skuPartNumber string, capabilityStatus string, consumedUnits bigint, "
