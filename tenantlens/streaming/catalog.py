@@ -1,14 +1,15 @@
 """Current catalog state folded from a stream of scan files.
 
-A baseline full scan is followed by partial scans of changed workspaces.
-Each micro-batch's workspace entries are merged with the previous state:
-per workspace id the entry with the greatest (snapshot date, file, position)
-wins, computed as an aggregate, so an older or replayed file can never
-displace a newer entry and a workspace missing from a partial scan keeps its
-entry. State versions are written as ``state/batch=<id>`` and each batch
-reads only the version of the batch before it, so nothing is ever
-overwritten while being read; a batch re-run after a crash rewrites its own
-version from the same inputs.
+A baseline full scan is followed by partial scans of changed workspaces. The
+stream keeps one entry per workspace id in Spark's keyed state: the one with the
+greatest (snapshot date, file, position), so an older or replayed file never
+displaces a newer entry, and a workspace that a partial scan does not list keeps
+its own. A micro-batch touches only the workspaces that its files list. Their
+entries are written as ``state/batch=<id>``; a batch that runs again after a crash
+replaces its own folder and nothing else.
+
+The state holds whole entries. For a large estate let the session keep it on the
+executors' disks (``spark.sql.streaming.stateStore.providerClass`` for RocksDB).
 """
 
 from __future__ import annotations
@@ -19,30 +20,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tenantlens.functions.derive import array_count
-from tenantlens.operators.snapshots import latest_per_key
 from tenantlens.plans.catalog import ENTRY_ORDER, scan_entries
 
 
-def _version(state: str, batch_id: int) -> str:
-    return f"{state.rstrip('/')}/batch={batch_id}"
-
-
 def latest_state(spark: SparkSession, state: str) -> DataFrame:
-    """The newest written state version."""
-    versions = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(state) \
-        .select(F.regexp_extract("path", r"/batch=(\d+)/", 1).cast("long").alias("b"))
-    newest = versions.agg(F.max("b")).first()[0]
-    return spark.read.parquet(_version(state, newest))
-
-
-def merge_scans(batch: DataFrame, batch_id: int, state: str) -> None:
-    spark = batch.sparkSession
-    entries = scan_entries(batch).withColumn("WorkspaceId", F.col("ws.id")) \
-        .select("WorkspaceId", *ENTRY_ORDER, "IsFullScan", "ws")
-    if batch_id > 0:
-        entries = spark.read.parquet(_version(state, batch_id - 1)).unionByName(entries)
-    merged = latest_per_key(entries, ["WorkspaceId"], list(ENTRY_ORDER))
-    merged.write.mode("overwrite").parquet(_version(state, batch_id))
+    """Each workspace's entry as the newest batch that touched it has left it."""
+    changes = spark.read.parquet(state)
+    newest = changes.groupBy("WorkspaceId").agg(F.max("batch").alias("batch"))
+    return changes.join(newest, ["WorkspaceId", "batch"], "left_semi").drop("batch")
 
 
 def current_catalog_stream(spark: SparkSession, source: str, scan_schema: T.StructType, state: str,
@@ -52,8 +37,11 @@ def current_catalog_stream(spark: SparkSession, source: str, scan_schema: T.Stru
     reader = spark.readStream.schema(scan_schema).format(fmt).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = reader.load(source).writeStream.option("checkpointLocation", checkpoint) \
-        .foreachBatch(lambda df, bid: merge_scans(df, bid, state))
+    entries = scan_entries(reader.load(source)).where("ws.id is not null")
+    newest = F.max_by(F.struct(*ENTRY_ORDER, "IsFullScan", "ws"), F.struct(*ENTRY_ORDER)).alias("entry")
+    current = entries.groupBy(F.col("ws.id").alias("WorkspaceId")).agg(newest).select("WorkspaceId", "entry.*")
+    writer = current.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
+        .foreachBatch(lambda df, bid: df.write.mode("overwrite").parquet(f"{state.rstrip('/')}/batch={bid}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 minutes")
     return writer.start()
 
