@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantlens.functions.derive import snapshot_date
+from tenantlens.session import scratch_dir
 
 # Hash buckets each output partition value (a day) is spread over before a
 # partitioned write, so that one large day is written by many tasks.
@@ -209,6 +210,32 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str],
     return kept.unionByName(clean.select(*target.columns))
 
 
+def _in_buckets(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    return df.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+
+
+def write_buckets(df: DataFrame, path: str, keys: Sequence[str], buckets: int = PARTITION_SPREAD) -> None:
+    """Writes a new table for ``upsert_buckets``: rows lie in folders by a hash of their key."""
+    _in_buckets(df, keys, buckets).repartition("bucket").write.partitionBy("bucket").parquet(path)
+
+
+def upsert_buckets(updates: DataFrame, path: str, keys: Sequence[str], buckets: int = PARTITION_SPREAD) -> None:
+    """Merges ``updates`` into a table that ``write_buckets`` made with the same keys and buckets.
+
+    Only buckets that an update falls into are read and replaced, all other files stay
+    as they are. The merged rows are written apart first, never over the files being
+    read. Keys are treated as in ``upsert``; the same updates again change nothing.
+    """
+    spark = updates.sparkSession
+    updates = _in_buckets(updates, keys, buckets)
+    touched = [row.bucket for row in updates.select("bucket").distinct().collect()]  # at most one row a bucket
+    table = spark.read.schema(updates.schema).parquet(path).where(F.col("bucket").isin(touched))
+    apart = scratch_dir(spark, "upsert")
+    upsert(table, updates, keys).write.parquet(apart)
+    (spark.read.schema(updates.schema).parquet(apart).repartition("bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+
+
 def write_new_version(df: DataFrame, base: str, version: str, source: str | None = None,
                       fmt: str = "parquet") -> str:
     """Writes ``df`` as ``base/version=<version>``; never over the version being read."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 from collections import Counter
@@ -17,6 +18,8 @@ from tenantlens.sources.sinks import (
     register_external_table,
     spread_by_partition,
     upsert,
+    upsert_buckets,
+    write_buckets,
     write_dated_json,
 )
 
@@ -124,3 +127,26 @@ def test_spread_keeps_rows_and_splits_a_hot_day(spark):
     again = spread_by_partition(df, ["day"], spread=16).withColumn("task", F.spark_partition_id())
     first = spread.withColumn("task", F.spark_partition_id())
     assert Counter(first.collect()) == Counter(again.collect())
+
+
+def test_days_with_other_fields_are_read_together(spark, scratch):
+    _land(scratch, "users/2025/06/01/a.json", [{"id": "a", "seats": 1}, {"id": "b", "seats": 2}])
+    _land(scratch, "users/2025/06/02/b.json", {"id": "c", "seats": "many", "city": "Ulm"})
+    _land(scratch, "users/2025/06/03/c.json", [{"id": "not asked for"}])
+    dates = [dt.date(2025, 6, 1), dt.date(2025, 6, 2), dt.date(2025, 6, 9)]
+    rows = read_landed_json(spark, scratch, "users", dates=dates).select("id", "seats", "city", "source_file").collect()
+    first = "users/2025/06/01/a.json"
+    assert sorted(map(tuple, rows)) == [("a", "1", None, first), ("b", "2", None, first), ("c", "many", "Ulm", "users/2025/06/02/b.json")]
+
+
+def test_bucketed_upsert_leaves_other_files_alone(spark, scratch):
+    path = f"{scratch}/users"
+    write_buckets(spark.range(100).select(F.col("id").cast("string").alias("id"), F.lit("old").alias("name")), path, ["id"], 16)
+    files = lambda: {os.path.relpath(os.path.join(d, f), path) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+    before = files()
+    updates = spark.createDataFrame([("7", "new"), ("7", "new"), ("extra", "new"), (None, "nobody")], "id string, name string")
+    for _ in range(2):
+        upsert_buckets(updates, path, ["id"], 16)
+        table = spark.read.parquet(path)
+        assert table.count() == 101 and {r.id for r in table.where("name = 'new'").collect()} == {"7", "extra"}
+        assert len(before - files()) <= 3
