@@ -1,19 +1,25 @@
 """Adaptive context-mixing range coder for token ids.
 
-Ids are coded in blocks that start from the same empty model, so each block can be
-read alone; a checksum guards its ids. Three predictions are mixed for every id:
+Coded ids start with a table of their statistics: which ids occur, how often, and
+which id follows each most often. Blocks of ids come next. Each starts from the table
+alone, so it can be read without the others; a checksum guards its ids. Three
+predictions are mixed for every id:
 
-* order 2 and order 1: the id that last followed the previous two ids, or the
-  previous one, in this block, with a confidence that grows with each hit;
-* order 0: how often ids of each range of 512 have occurred in this block.
+* order 2: the id that last followed the previous two ids in this block;
+* order 1: the id that last followed the previous one in this block, or, if there is
+  none yet, the one that follows it most often in the table;
+* order 0: the frequency of each id in the table, within groups of ids whose shares
+  adapt to what the block has held so far.
 
-How far the predictions are trusted is learned from their hits. The mixture has a
-simple cumulative distribution, which drives a range coder with 64-bit state and
-32-bit output words. All blocks of a call advance together, one id each, so every
-step is a handful of numpy operations over the blocks.
+Guesses of order 1 and 2 have a confidence that grows with each hit, and how far each
+confidence is trusted is learned from the hits too. The mixture has a simple cumulative
+distribution, which drives a range coder with 64-bit state and 32-bit output words. All
+blocks of a call advance together, one id each, so every step is a handful of numpy
+operations over the blocks.
 
-Block layout, little-endian: number of ids, number of words, crc32 of the ids as
-unsigned 32-bit numbers (12 bytes), then the words.
+Layout, in little-endian 32-bit numbers: bytes in the table, the table (compressed, then
+filled up to whole numbers), and for each block the number of ids, the number of words,
+the crc32 of the ids as unsigned 32-bit numbers, and the words.
 """
 
 from __future__ import annotations
@@ -23,27 +29,83 @@ import zlib
 import numpy as np
 
 BLOCK_IDS = 2048
-#: Ids must be below this.
-MOST_IDS = 1 << 16
-_RANGE_BITS, _ORDER0_BITS, _WEIGHT_BITS = 9, 11, 5
-_RANGES = MOST_IDS >> _RANGE_BITS
-_UNIT_BITS = _RANGE_BITS + _ORDER0_BITS
-_TOTAL_BITS = _UNIT_BITS + _WEIGHT_BITS
+#: Most different ids in one call.
+MOST_DIFFERENT = 1 << 20
+_GROUPS, _GROUP_BITS, _WEIGHT_BITS = 128, 12, 5
 _SLOTS = (1 << 10, 1 << 11)  # contexts of order 1 and 2 that a block tells apart
-_REFRESH = 32  # ids between updates of the order-0 distribution
+_REFRESH = 32  # ids between updates of the shares of groups
+_PRIOR = 400  # ids that the table's shares of groups count for in each block
 _LOW = np.uint64(0xFFFFFFFF)
 _WORD = np.uint64(32)
 
 
+class _Statistics:
+    """What is known of all ids of a call. Blocks are coded in ranks: places of ids in ascending order.
+
+    ``levels`` are frequencies in eighths of a power of two. ``followers`` hold, for
+    each rank, the rank that follows it most often times 16, plus a confidence up to
+    15; 0 stands for none.
+    """
+
+    def __init__(self, ids: np.ndarray, levels: np.ndarray, followers: np.ndarray):
+        self.ids, self.levels, self.followers = ids, levels, followers
+        counts = np.maximum(np.exp2(levels / 8), 1).astype(np.int64)
+        before = np.cumsum(counts) - counts
+        # Ranks and occurrences count alike, so that no group has many more than its part of either.
+        group = (_GROUPS * (before / counts.sum() + np.arange(len(ids)) / len(ids)) / 2).astype(np.int64)
+        first = np.flatnonzero(np.diff(group, prepend=-1))
+        sizes = np.diff(first, append=len(ids))
+        self.group = np.repeat(np.arange(len(first)), sizes)
+        self.shares = np.add.reduceat(counts, first) / counts.sum()
+        self.bits = max(13, int(sizes.max()).bit_length() + 1)
+        within = np.cumsum(counts) - before[first][self.group]
+        mass = np.add.reduceat(counts, first)[self.group]
+        ends = within * ((1 << self.bits) - sizes[self.group]) // mass + np.arange(len(ids)) - first[self.group] + 1
+        self.starts = np.concatenate([[0], ends[:-1]])
+        self.starts[first] = 0
+        self.widths = ends - self.starts
+
+    @classmethod
+    def of(cls, ids: np.ndarray) -> tuple[_Statistics, np.ndarray]:
+        """The statistics of ``ids``, and their ranks."""
+        different, ranks, counts = np.unique(ids, return_inverse=True, return_counts=True)
+        if len(different) > MOST_DIFFERENT:
+            raise ValueError(f"more than {MOST_DIFFERENT} different ids")
+        pairs, times = np.unique(ranks[:-1] * len(different) + ranks[1:], return_counts=True)
+        order = np.argsort(times, kind="stable")  # the most frequent pair of each rank is written last
+        order = order[times[order] > 3]
+        followers = np.zeros(len(different), np.int64)
+        before, after = np.divmod(pairs[order], len(different))
+        followers[before] = after << 4 | np.maximum(15 * times[order] // counts[before], 1)
+        return cls(different.astype(np.int64), np.round(8 * np.log2(counts)).astype(np.uint8), followers), ranks
+
+    def to_bytes(self) -> bytes:
+        columns = np.diff(self.ids, prepend=0), self.followers
+        planes = [np.ascontiguousarray(c.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes() for c in columns]
+        return zlib.compress(b"".join([self.levels.tobytes(), *planes]), 9)
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> _Statistics:
+        try:
+            planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(9, -1)
+        except zlib.error as damage:
+            raise ValueError("the table of statistics is damaged") from damage
+        steps, followers = (np.ascontiguousarray(planes[k: k + 4].T).view("<u4").ravel().astype(np.int64) for k in (1, 5))
+        return cls(np.cumsum(steps), planes[0], followers)
+
+
 class _Model:
-    """The mixed prediction for the next id of each block."""
+    """The mixed prediction for the next rank of each block."""
 
-    def __init__(self, blocks: int):
+    def __init__(self, blocks: int, known: _Statistics):
+        self.known, self.groups = known, len(known.shares)
+        self.unit_bits = known.bits + _GROUP_BITS
+        self.total_bits = self.unit_bits + _WEIGHT_BITS
         self.lane = np.arange(blocks)
-        self.tables = [np.zeros(blocks * slots, np.int32) for slots in _SLOTS]  # id * 16 + confidence
-        self.rates = [np.full(blocks * 16, 512, np.int64) for _ in _SLOTS]  # hits in 4096, by confidence
-        self.counts = np.ones((blocks, _RANGES))
-        self.bounds = np.zeros((blocks, _RANGES + 1), np.int64)
+        self.tables = [np.zeros(blocks * slots, np.int32) for slots in _SLOTS]  # rank * 16 + confidence
+        self.rates = [np.tile(np.arange(16) * 240 + 120, blocks) for _ in _SLOTS]  # hits in 4096, by confidence
+        self.counts = np.tile(known.shares * _PRIOR, (blocks, 1))
+        self.bounds = np.zeros((blocks, self.groups + 1), np.int64)
         self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
         self.steps = 0
 
@@ -55,15 +117,16 @@ class _Model:
     def predict(self) -> None:
         if self.steps % _REFRESH == 0:
             sums = np.cumsum(self.counts, axis=1)
-            np.floor(sums * (((1 << _ORDER0_BITS) - _RANGES) / sums[:, -1:]), out=sums)
+            np.floor(sums * (((1 << _GROUP_BITS) - self.groups) / sums[:, -1:]), out=sums)
             self.bounds[:, 1:] = sums
-            self.bounds[:, 1:] += np.arange(1, _RANGES + 1)
-            self.bounds[:, -1] = 1 << _ORDER0_BITS
+            self.bounds[:, 1:] += np.arange(1, self.groups + 1)
+            self.bounds[:, -1] = 1 << _GROUP_BITS
             self.flat = self.bounds.ravel()
         self.steps += 1
         keys = self.last * 0x9E3779B1, (self.last * 0x85EBCA6B) ^ (self.before * 0xC2B2AE35)
         self.slots = [((key >> 15) & (slots - 1)) + self.lane * slots for key, slots in zip(keys, _SLOTS)]
-        self.entries = [table[slot] for table, slot in zip(self.tables, self.slots)]
+        first, second = (table[slot] for table, slot in zip(self.tables, self.slots))
+        self.entries = [np.where(first == 0, self.known.followers[self.last], first), second]
         self.guesses = [entry >> 4 for entry in self.entries]
         self.levels = [(entry & 15) + self.lane * 16 for entry in self.entries]
         self.trust = [rate[level] for rate, level in zip(self.rates, self.levels)]
@@ -71,37 +134,36 @@ class _Model:
         second = self.trust[1] * most >> 12
         first = (most - second) * self.trust[0] >> 12
         self.base = most + 1 - first - second
-        self.masses = [first << _UNIT_BITS, second << _UNIT_BITS]
+        self.masses = [first << self.unit_bits, second << self.unit_bits]
 
-    def base_span(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and width of ids in the order-0 part of the distribution."""
-        at = self.lane * (_RANGES + 1) + (ids >> _RANGE_BITS)
+    def base_span(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and width of ranks in the order-0 part of the distribution."""
+        at = self.lane * (self.groups + 1) + self.known.group[ranks]
         low = self.flat[at]
-        width = self.flat[at + 1] - low
-        return ((low << _RANGE_BITS) + (ids & ((1 << _RANGE_BITS) - 1)) * width) * self.base, width * self.base
+        share = (self.flat[at + 1] - low) * self.base
+        return (low << self.known.bits) * self.base + self.known.starts[ranks] * share, self.known.widths[ranks] * share
 
-    def learn(self, ids: np.ndarray) -> None:
+    def learn(self, ranks: np.ndarray) -> None:
         for table, slot, entry, guess, rate, level, trust in zip(self.tables, self.slots, self.entries, self.guesses, self.rates, self.levels, self.trust):
-            hit = guess == ids
+            hit = guess == ranks
             sure = entry & 15
-            table[slot] = np.where(hit, entry + (sure < 15), np.where(sure > 1, entry - (sure + 1 >> 1), ids << 4 | 1))
+            table[slot] = np.where(hit, entry + (sure < 15), np.where(sure > 1, entry - (sure + 1 >> 1), ranks << 4 | 1))
             rate[level] = trust + ((hit * 4095 - trust) >> 4)
-        self.counts[self.lane, ids >> _RANGE_BITS] += 24
-        self.before, self.last = self.last, ids
+        self.counts[self.lane, self.known.group[ranks]] += 1
+        self.before, self.last = self.last, ranks
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
-    """Code an array of ids below 65536 as consecutive blocks. No ids give no bytes."""
+    """Code an array of unsigned 32-bit ids. No ids give no bytes."""
     if not len(ids):
         return b""
-    if int(ids.max()) >= MOST_IDS:
-        raise ValueError("ids must be below 65536")
+    known, ranks = _Statistics.of(ids)
     blocks = -(-len(ids) // BLOCK_IDS)
     last = len(ids) - (blocks - 1) * BLOCK_IDS
     steps = np.zeros((blocks, BLOCK_IDS), np.int64)
-    steps.ravel()[: len(ids)] = ids
+    steps.ravel()[: len(ids)] = ranks
     steps = np.ascontiguousarray(steps.T)
-    model = _Model(blocks)
+    model = _Model(blocks, known)
     low, width = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
     words, written = np.zeros((blocks, BLOCK_IDS + 2), np.uint32), np.zeros(blocks, np.int64)
     for step in range(min(BLOCK_IDS, len(ids))):
@@ -114,7 +176,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
         for guess, mass in zip(model.guesses, model.masses):
             start += mass * (guess < own)
             size += mass * (guess == own)
-        unit = wi >> np.uint64(_TOTAL_BITS)
+        unit = wi >> np.uint64(model.total_bits)
         lo += unit * start.view(np.uint64)
         np.multiply(unit, size.view(np.uint64), out=wi)
         at = np.flatnonzero(wi <= _LOW)
@@ -130,7 +192,8 @@ def encode_ids(ids: np.ndarray) -> bytes:
     words[np.arange(blocks), written] = low >> _WORD
     words[np.arange(blocks), written + 1] = low & _LOW
     raw = ids.astype("<u4")
-    found = []
+    table = known.to_bytes()
+    found = [np.array([len(table)], "<u4").tobytes(), table, bytes(-len(table) % 4)]
     for k in range(blocks):
         own = raw[k * BLOCK_IDS: (k + 1) * BLOCK_IDS]
         found += np.array([len(own), ends[k], zlib.crc32(own)], "<u4").tobytes(), words[k, : ends[k]].astype("<u4").tobytes()
@@ -138,11 +201,13 @@ def encode_ids(ids: np.ndarray) -> bytes:
 
 
 def decode_ids(data: bytes) -> np.ndarray:
-    """Read blocks back. Raises ValueError if a block does not match its checksum."""
+    """Read blocks back. Raises ValueError if the table or a block does not match its checksum."""
     if not data:
         return np.zeros(0, np.uint32)
     numbers = np.frombuffer(data, "<u4")
-    heads, at = [], 0
+    size = int(numbers[0])
+    known = _Statistics.from_bytes(data[4: 4 + size])
+    heads, at = [], 1 + -(-size // 4)
     while at < len(numbers):
         heads.append((numbers[at], at + 3, numbers[at + 2]))
         at += 3 + int(numbers[at + 1])
@@ -152,21 +217,22 @@ def decode_ids(data: bytes) -> np.ndarray:
     place = np.array([heads[k][1] for k in order], np.int64)
     blocks = len(order)
     numbers = np.concatenate([numbers, np.zeros(2, "<u4")])
-    model = _Model(blocks)
+    model = _Model(blocks, known)
     low, width = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
     code = numbers[place].astype(np.uint64) << _WORD | numbers[place + 1].astype(np.uint64)
     place += 2
     found = np.zeros((int(lengths[0]), blocks), np.uint32)
-    offset = np.arange(blocks) << _ORDER0_BITS
+    offset = np.arange(blocks) << _GROUP_BITS
+    rank_at = np.repeat(np.arange(len(known.ids)), known.widths)  # by place in the order-0 distribution, with equal groups
     for step in range(len(found)):
         live = int(np.searchsorted(-lengths, -step, "left"))
         if live < len(model.lane):
             model.keep(live)
-            model.flat = model.flat[: live * (_RANGES + 1)]
+            model.flat = model.flat[: live * (model.groups + 1)]
         lo, wi = low[:live], width[:live]
         model.predict()
-        unit = wi >> np.uint64(_TOTAL_BITS)
-        target = np.minimum((code[:live] - lo) // unit, np.uint64((1 << _TOTAL_BITS) - 1)).view(np.int64)
+        unit = wi >> np.uint64(model.total_bits)
+        target = np.minimum((code[:live] - lo) // unit, np.uint64((1 << model.total_bits) - 1)).view(np.int64)
         swap = model.guesses[0] > model.guesses[1]
         near, far = np.where(swap, model.guesses[1], model.guesses[0]), np.where(swap, model.guesses[0], model.guesses[1])
         near_mass = np.where(swap, model.masses[1], model.masses[0])
@@ -180,15 +246,15 @@ def decode_ids(data: bytes) -> np.ndarray:
         past = rest >= far_start + far_size + far_mass
         is_far = ~is_near & ~past & (rest >= far_start)
         rest = np.where(past, rest - far_mass, rest) // model.base
-        rest = np.clip(rest, 0, (1 << _UNIT_BITS) - 1)
+        rest = np.clip(rest, 0, (1 << model.unit_bits) - 1)
         # Bounds of all blocks, each shifted by its number, are one ascending list.
-        shifted = (rest >> _RANGE_BITS) + offset[:live]
+        shifted = (rest >> known.bits) + offset[:live]
         if step % _REFRESH == 0:
             ladder = (model.bounds[:, 1:] + offset[:live, None]).ravel()
-        part = np.searchsorted(ladder, shifted, "right") - model.lane * _RANGES
-        at = model.lane * (_RANGES + 1) + part
+        part = np.searchsorted(ladder, shifted, "right") - model.lane * model.groups
+        at = model.lane * (model.groups + 1) + part
         start = model.flat[at]
-        own = (part << _RANGE_BITS) + (rest - (start << _RANGE_BITS)) // (model.flat[at + 1] - start)
+        own = rank_at[(part << known.bits) + (rest - (start << known.bits)) // (model.flat[at + 1] - start)]
         own = np.where(is_near, near, np.where(is_far, far, own))
         start, size = model.base_span(own)
         for guess, mass in zip(model.guesses, model.masses):
@@ -209,7 +275,7 @@ def decode_ids(data: bytes) -> np.ndarray:
     parts: list[np.ndarray] = [np.zeros(0, np.uint32)] * blocks
     by_block = np.ascontiguousarray(found.T)
     for row, k in enumerate(order):
-        parts[k] = by_block[row, : lengths[row]]
+        parts[k] = known.ids[by_block[row, : lengths[row]]].astype(np.uint32)
         if zlib.crc32(parts[k].astype("<u4")) != heads[k][2]:
             raise ValueError(f"block {k} does not match its checksum")
     return np.concatenate(parts)

@@ -194,19 +194,29 @@ def test_plan_holds_every_piece_near_the_bound():
     assert sum(times for times, _ in plan) <= 1.01 * (counts @ np.arange(129)) / 128 + 1
 
 
-@pytest.mark.parametrize("ids", [[], [5], [0] * 3000, list(range(2 * BLOCK_IDS + 1)), np.random.default_rng(9).integers(0, 65536, 5000)])
+@pytest.mark.parametrize("ids", [[], [5], [0] * 3000, list(range(2 * BLOCK_IDS + 1)), np.random.default_rng(9).integers(0, 65536, 5000),
+                                 np.random.default_rng(9).integers(0, 2**32, 5000), [2**32 - 1] * 10 + [0]])
 def test_coded_ids_come_back(ids):
     ids = np.array(ids, np.uint32)
     assert (decode_ids(encode_ids(ids)) == ids).all()
 
 
-def test_damaged_block_is_noticed():
+@pytest.mark.parametrize("place", [40, -40])
+def test_damage_is_noticed(place):
     data = bytearray(encode_ids(np.arange(1000)))
-    data[40] ^= 1  # deliberately corrupted
+    data[place] ^= 1  # deliberately corrupted
     with pytest.raises(ValueError):
         decode_ids(bytes(data))
 
 
+def test_coded_ids_of_texts_are_smaller_than_deflated_ones(spark, data_root):
+    texts = [r.text for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("text").collect()]
+    ids = np.frombuffer(b"".join(WordEncoder(tokenizer_path()).encode_all(texts)), "<u4")
+    data = encode_ids(ids)
+    assert (decode_ids(data) == ids).all()
+    assert len(data) < 0.9 * len(zlib.compress(ids.astype("<u2").tobytes(), 9))
+
+
 def test_token_files_keep_order_and_ids(spark, odd_docs, scratch):
     write_token_files(odd_docs.where("doc_id is not null"), tokenizer_path(), f"{scratch}/tokens")
     rows = sorted(read_token_files(spark, f"{scratch}/tokens").collect(), key=lambda r: r.start)
