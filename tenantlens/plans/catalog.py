@@ -605,13 +605,17 @@ def model_complexity(t: Mapping[str, DataFrame], datasets: DataFrame) -> DataFra
                         for c in ("table_count", "column_count", "measure_count", "report_count")])
 
 
-def refresh_schedule_load(t: Mapping[str, DataFrame]) -> DataFrame:
-    """Distinct datasets with an enabled schedule per zone, weekday and time."""
+def refresh_slots(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Every weekday and time of the enabled schedules, with dataset and zone; repeated schedules repeat their rows."""
     enabled = t["refresh_schedules"].where(F.col("RefreshScheduleEnabled"))
     days = t["refresh_schedule_days"].select("DatasetId", "RefreshScheduleDay")
     times = t["refresh_schedule_times"].select("DatasetId", "RefreshScheduleTime")
-    slots = enabled.select("DatasetId", "LocalTimeZoneId").join(days, "DatasetId").join(times, "DatasetId")
-    return slots.groupBy("LocalTimeZoneId", "RefreshScheduleDay", "RefreshScheduleTime").agg(
+    return enabled.select("DatasetId", "LocalTimeZoneId").join(days, "DatasetId").join(times, "DatasetId")
+
+
+def refresh_schedule_load(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Distinct datasets with an enabled schedule per zone, weekday and time."""
+    return refresh_slots(t).groupBy("LocalTimeZoneId", "RefreshScheduleDay", "RefreshScheduleTime").agg(
         F.count_distinct("DatasetId").cast("bigint").alias("dataset_count"))
 
 
@@ -774,5 +778,9 @@ def run_model_complexity(spark, root):
     return model_complexity(tables, _datasets(spark, root, "tables.name", "tables.measures.name"))
 
 
+def run_refresh_slots(spark, root):
+    return refresh_slots(_curated(spark, root, "refresh_schedules", "refresh_schedule_days", "refresh_schedule_times"))
+
+
 def run_refresh_schedule_load(spark, root):
     return refresh_schedule_load(_curated(spark, root, "refresh_schedules", "refresh_schedule_days", "refresh_schedule_times"))

@@ -114,11 +114,17 @@ def audience_groups(groups: DataFrame, audience_ids: str = "") -> DataFrame:
 
 
 def transitive_group_members(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each group's direct and nested user members with the fewest-edge depth."""
-    edges = newest_directory_rows(members).where(F.col("groupId").isNotNull()).select(
-        F.col("groupId").alias("src"), F.col("memberId").alias("dst"),
-        F.coalesce(F.col("memberType") == GROUP_MEMBER_TYPE, F.lit(False)).alias("dst_is_group"))
-    pairs = reachable_pairs(edges).where(~F.col("node_is_group"))
+    """Each group's direct and nested user members with the fewest-edge depth.
+
+    The rounds of the search carry groups only; users join once at its end.
+    """
+    edges = newest_directory_rows(members).where("groupId is not null and memberId is not null").select(
+        "groupId", "memberId", F.coalesce(F.col("memberType") == GROUP_MEMBER_TYPE, F.lit(False)).alias("is_group")).distinct()
+    nested = reachable_pairs(edges.where("is_group").select(F.col("groupId").alias("src"), F.col("memberId").alias("dst"), F.lit(True).alias("dst_is_group")))
+    users = edges.where("not is_group").select("groupId", F.col("memberId").alias("node"))
+    own = users.select(F.col("groupId").alias("root"), "node", F.lit(1).alias("depth"))
+    below = nested.select("root", F.col("node").alias("groupId"), (F.col("depth") + 1).alias("depth")).join(users, "groupId").select("root", "node", "depth")
+    pairs = own.unionByName(below).groupBy("root", "node").agg(F.min("depth").alias("depth"))
     info = group_inventory(groups).select("GroupId", "GroupDisplayName", "IsPowerBIAudienceGroup")
     return pairs.select(F.col("root").alias("GroupId"), F.col("node").alias("MemberObjectId"),
                         F.col("depth").cast("int").alias("depth")) \

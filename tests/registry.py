@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 
 PLAN_MODULES = ("access", "activity", "activity_store", "audit_model", "capacity", "catalog", "curation", "directory",
-                "drill_through", "feeds", "gateway", "landing", "refresh", "settings", "stewardship", "usage")
+                "drill_through", "feeds", "gateway", "landing", "monitoring", "oversight", "refresh", "settings", "stewardship", "usage")
 
 
 def job(name: str):
