@@ -90,21 +90,23 @@ def project_scalars(df: DataFrame, struct_col: str, keep: Sequence[str] = ()) ->
     return df.select(*keep, *[F.col(struct_col).getField(f).alias(f) for f in fields])
 
 
-def project_leaves(df: DataFrame, child: str) -> DataFrame:
-    """Selects a struct column's leaves by short name.
+def project_leaves(df: DataFrame, child: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Selects the columns in ``keep`` and a struct column's leaves by short name.
 
-    A short name that occurs more than once becomes ``<child>_<name>`` for
-    every leaf after the first, so no value is overwritten.
+    Of leaves that share a name (letter case aside) the least nested one has it. The
+    others, and those named like a kept column, become ``<child>_<path>``, so no value
+    is overwritten.
     """
-    leaves = _struct_leaves(df.schema[child].dataType, [child])
-    seen: set[str] = set()
-    cols = []
-    for path, _ in leaves:
-        short = path[-1]
-        name = short if short not in seen else f"{child}_{'_'.join(path[1:])}"
-        seen.add(short)
-        cols.append(_path_col(path).alias(name))
-    return df.select(*cols)
+    leaves = [path for path, _ in _struct_leaves(df.schema[child].dataType, [child])]
+    taken = {name.lower() for name in keep}
+    names = {}
+    for path in sorted(leaves, key=len):
+        name = path[-1] if path[-1].lower() not in taken else "_".join(path)
+        while name.lower() in taken:
+            name = f"{child}_{name}"
+        taken.add(name.lower())
+        names[tuple(path)] = name
+    return df.select(*(F.col(f"`{name}`") for name in keep), *(_path_col(path).alias(names[tuple(path)]) for path in leaves))
 
 
 def flatten(df: DataFrame, explode_outer: bool = True, explode_pos: bool = True,
@@ -154,9 +156,8 @@ def flatten(df: DataFrame, explode_outer: bool = True, explode_pos: bool = True,
     return family
 
 
-def explode_child(df: DataFrame, column: str, parent_keys: Sequence[str | Column],
-                  prefix: str = "") -> DataFrame:
-    """One row per non-null element of an array column, struct fields lifted.
+def explode_child(df: DataFrame, column: str, parent_keys: Sequence[str | Column]) -> DataFrame:
+    """One row per non-null element of an array column, its struct leaves lifted by short name.
 
     ``parent_keys`` are carried onto every row. A column the input does not
     have gives an empty table of the parent keys.
@@ -164,13 +165,10 @@ def explode_child(df: DataFrame, column: str, parent_keys: Sequence[str | Column
     keys = [F.col(k) if isinstance(k, str) else k for k in parent_keys]
     if column not in df.columns:
         return df.select(*keys).limit(0)
-    exploded = df.select(*keys, F.explode(F.col(column)).alias("_el")).where(F.col("_el").isNotNull())
-    el_type = df.schema[column].dataType.elementType
-    if isinstance(el_type, T.StructType):
-        return exploded.select(
-            *[c for c in exploded.columns if c != "_el"],
-            *[F.col("_el").getField(f.name).alias(prefix + f.name) for f in el_type.fields])
-    return exploded.withColumnRenamed("_el", prefix + column)
+    exploded = df.select(*keys, F.explode(F.col(column)).alias(column)).where(F.col(column).isNotNull())
+    if isinstance(df.schema[column].dataType.elementType, T.StructType):
+        return project_leaves(exploded, column, exploded.columns[:-1])
+    return exploded
 
 
 def array_fields(dtype: T.StructType) -> list[str]:

@@ -104,11 +104,17 @@ def promote_tables(spark: SparkSession, root: str, prefix: str = "catalog",
 
     Tables are external (the files stay where they are); partitioned folders
     get their partitions discovered. A rerun drops and re-creates each name,
-    which never touches the files.
+    which never touches the files. Raises ``ValueError``, before any table is
+    published, when two folders would get one name.
     """
-    published = {}
+    folders: dict[str, str] = {}
     for folder in data_folders(spark, root):
         name = table_name_for(folder.split("/"), prefix)
+        if name in folders:
+            raise ValueError(f"folders {folders[name]!r} and {folder!r} would both become table {name!r}")
+        folders[name] = folder
+    published = {}
+    for name, folder in folders.items():
         location = f"{root.rstrip('/')}/{folder}"
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
         spark.catalog.createTable(name, path=location, source=fmt)

@@ -6,7 +6,7 @@ import json
 
 from tenantlens.plans.curation import curate_landed_gateways
 from tenantlens.plans.feeds import app_snapshots, refresh_history
-from tenantlens.plans.gateway import gateway_impact
+from tenantlens.plans.gateway import gateway_footprint, gateway_impact
 from tenantlens.sources.tables import FEED_SCHEMAS
 
 OLD, NEW = "gateways/2025/11/01/a.json", "gateways/2025/11/08/a.json"
@@ -58,3 +58,12 @@ def test_an_app_is_named_by_one_workspace(spark):
     app = [("r1", "app"), ("r2", None)]
     scans = spark.createDataFrame([(OLD, [("a", "Zoo", "Workspace", app, None), ("b", "Ark", "Workspace", [("r3", "app")], None)], None)], SCANS)
     assert [tuple(r)[1:] for r in app_snapshots(scans).collect()] == [("app", "a", "Zoo", 2)]
+
+
+def test_footprint_counts_children_without_multiplying_them(spark):
+    made = {"gateway_list": ("GatewayName string", [("g", "G"), ("h", "H")]), "datasource_access": ("UserId string", [("g", "u"), ("g", "u"), ("g", "v"), (None, "w")]),
+            "datasource_connectivity": ("Status string", [("g", "success"), ("g", "failed"), ("g", "failed")]), "datasource_instances": ("i string", [("g", "1"), ("g", "2")]),
+            "gateway_datasource_list": ("i string", [("g", "1")]), "datasource_details": ("i string", [("g", "1")]),
+            "gateway_impact": ("DatasetId string", [("g", "d"), ("g", "d"), ("gone", "e")])}
+    tables = {name: spark.createDataFrame(rows, f"GatewayId string, {column}") for name, (column, rows) in made.items()}
+    assert {tuple(r) for r in gateway_footprint(tables).collect()} == {("g", "G", 2, 3, 2, 2, 1, 1, 1), ("h", "H", 0, 0, 0, 0, 0, 0, 0)}

@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tenantlens.plans.activity_store import export_dated_json, read_dated_export
+from tenantlens.plans.refresh import read_csv, write_csv
 from tenantlens.sources.landed import read_landed_json, read_tolerant_json, select_landed_files
 from tenantlens.sources.sinks import (
     DuplicateKeyError,
@@ -150,3 +152,28 @@ def test_bucketed_upsert_leaves_other_files_alone(spark, scratch):
         table = spark.read.parquet(path)
         assert table.count() == 101 and {r.id for r in table.where("name = 'new'").collect()} == {"7", "extra"}
         assert len(before - files()) <= 3
+
+
+def test_folders_that_would_share_a_table_name_are_refused(spark, scratch):
+    for folder in ("a.b", "a_b"):
+        spark.range(1).write.parquet(f"{scratch}/{folder}")
+    with pytest.raises(ValueError, match="catalog_a_b"):
+        promote_tables(spark, scratch, "catalog")
+    assert not spark.catalog.tableExists("catalog_a_b")
+
+
+def test_csv_keeps_quotes_line_breaks_and_nested_values(spark, scratch):
+    rows = [(1, 'a "b", c\nd', [("x", None)]), (2, " blank ", []), (3, "ends with \\", None)]
+    write_csv(spark.createDataFrame(rows, "k int, t string, n array<struct<p:string,q:int>>"), f"{scratch}/csv")
+    assert {tuple(r) for r in read_csv(spark, f"{scratch}/csv").collect()} == {
+        ("1", rows[0][1], '[{"p":"x"}]'), ("2", rows[1][1], "[]"), ("3", rows[2][1], None)}
+
+
+def test_export_by_day_replaces_only_the_days_it_brings(spark, scratch):
+    def export(*events: tuple) -> dict:
+        written = export_dated_json(spark.createDataFrame(list(events), "Id string, CreationTime string, source_file string"), f"{scratch}/days")
+        return {r.event_date.day: r.row_count for r in written.collect()}
+
+    assert export(("1", "2025-06-01T10:00:00Z", "f"), ("2", "2025-06-01T23:59:59Z", "f"), ("3", "2025-06-02T00:00:00Z", "f")) == {1: 2, 2: 1}
+    assert export(("4", "2025-06-02T05:00:00Z", "f")) == {2: 1}
+    assert {r.Id for r in read_dated_export(spark, f"{scratch}/days").collect()} == {"1", "2", "4"}
