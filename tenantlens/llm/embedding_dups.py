@@ -69,20 +69,21 @@ def _digests(vectors: DataFrame) -> DataFrame:
 
 
 def _codes(vectors: DataFrame, bits: int, tables: int) -> DataFrame:
-    """(vec_id, copies, size, vector, codes) of usable vectors."""
+    """(vec_id, digest, copies, size, vector, codes) of the rows whose vector has the digest given with it."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = 1 << np.arange(bits)
         for batch in batches:
             for rows, matrix in _usable(batch.column("embedding")):
                 planes = np.random.default_rng(matrix.shape[1]).normal(size=(matrix.shape[1], bits * tables))
                 codes = ((_unit(matrix) @ planes > 0).reshape(-1, tables, bits) @ weights).astype(np.int32)
-                taken = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays(
-                    [taken.column("vec_id"), taken.column("copies"), pa.array(np.full(len(rows), matrix.shape[1], np.int32)),
-                     pa.array([v.tobytes() for v in matrix.astype("<f8")], pa.binary()), pa.array(list(codes), pa.list_(pa.int32()))],
-                    ["vec_id", "copies", "size", "vector", "codes"])
+                taken, values = batch.take(pa.array(rows)), [v.tobytes() for v in matrix + 0.0]
+                found = pa.RecordBatch.from_arrays(
+                    [taken.column("vec_id"), taken.column("digest"), taken.column("copies"), pa.array(np.full(len(rows), matrix.shape[1], np.int32)),
+                     pa.array(values, pa.binary()), pa.array(list(codes), pa.list_(pa.int32()))],
+                    ["vec_id", "digest", "copies", "size", "vector", "codes"])
+                yield found.filter(pa.array([xxhash.xxh3_128_digest(v) == digest for v, digest in zip(values, taken.column("digest").to_pylist())], pa.bool_()))
 
-    return vectors.mapInArrow(describe, "vec_id long, copies long, size int, vector binary, codes array<int>")
+    return vectors.mapInArrow(describe, "vec_id long, digest binary, copies long, size int, vector binary, codes array<int>")
 
 
 def _groups(near: np.ndarray) -> np.ndarray:
@@ -113,7 +114,7 @@ def _compare(block: pa.Table) -> pa.Table:
     new = ~(codes[a, :table] == codes[b, :table]).any(1) if table else np.ones(len(a), bool)  # counted in the first table they share
     links = np.bincount(a[new], weights=copies[b[new]], minlength=len(ids)).astype(np.int64)
     linked = label >= 0
-    return pa.table({"vec_id": ids[linked], "links": links[linked], "near_id": ids[label[linked]]})
+    return pa.table({"vec_id": ids[linked], "digest": block.column("digest").filter(pa.array(linked)), "links": links[linked], "near_id": ids[label[linked]]})
 
 
 def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
@@ -123,15 +124,17 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     for each of its rows: vec_id, n_links (other vectors linked directly), component_id
     (smallest vec_id reachable) and kept (vec_id = component_id). Vectors that are
     null, empty, zero, or hold null or non-finite components link with nothing, and so
-    do vectors of different lengths. A null vec_id never links.
+    do vectors of different lengths. A null vec_id never links. Rows that repeat a vec_id
+    and its vector count once; different vectors under one vec_id count each, and what
+    links with one of them is reachable from all.
     """
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     digests = stored(_digests(vectors), "vector-digests")
     same = stored(digests.where("digest is not null and vec_id is not null").groupBy("digest")
-                  .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "vector-copies")
+                  .agg(F.min("vec_id").alias("first_id"), F.count_distinct("vec_id").alias("copies")), "vector-copies")
     bits, tables = hashing_plan(same.count())
-    distinct = vectors.join(same.select(F.col("first_id").alias("vec_id"), "copies"), "vec_id")
-    codes = stored(_codes(distinct, bits, tables), "vector-codes")
+    distinct = vectors.join(same.select(F.col("first_id").alias("vec_id"), "digest", "copies"), "vec_id")
+    codes = stored(_codes(distinct, bits, tables).dropDuplicates(["vec_id", "digest"]), "vector-codes")
     rows = codes.select("*", F.posexplode("codes").alias("table", "code"))
     code = ["size", "table", "code"]
     sizes = rows.groupBy(code).agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("chunks"), F.count("*").alias("members")).where("members > 1")
@@ -140,12 +143,12 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     blocks = dealt.withColumn("other", other).select(
         "*", F.least("chunk", "other").alias("first"), F.greatest("chunk", "other").alias("second")).drop("other", "chunks")
-    found = stored(blocks.groupBy(*code, "first", "second").applyInArrow(_compare, "vec_id long, links long, near_id long"), "vector-links")
+    found = stored(blocks.groupBy(*code, "first", "second").applyInArrow(_compare, "vec_id long, digest binary, links long, near_id long"), "vector-links")
     copies = digests.join(same, "digest").select("vec_id", "first_id", "copies")
     edges = found.select(F.col("vec_id").alias("u"), F.col("near_id").alias("v")).unionByName(copies.select(F.col("vec_id").alias("u"), F.col("first_id").alias("v")))
     components = connected_components(edges).withColumnRenamed("node", "vec_id")
-    links = found.groupBy(F.col("vec_id").alias("first_id")).agg(F.sum("links").alias("links"))
-    result = digests.join(same, "digest", "left").join(links, "first_id", "left").join(components, "vec_id", "left")
+    links = found.groupBy("digest").agg(F.sum("links").alias("links"))
+    result = digests.join(same, "digest", "left").join(links, "digest", "left").join(components, "vec_id", "left")
     component = F.coalesce("component", "vec_id")
     n_links = F.when(F.col("vec_id").isNull(), 0).otherwise(F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1)
     return result.select("vec_id", n_links.cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"))

@@ -196,8 +196,9 @@ def _links(texts: DataFrame, entries: DataFrame, frequent: np.ndarray) -> DataFr
         # The text that others were made from shares most of its shingles, its edited copies fewer. It links to most of them.
         shared = lists.groupBy("doc_id").agg(F.count("*").alias("shared"))
         leaders = lists.join(shared, "doc_id").groupBy("shingle").agg(F.max(F.struct("shared", "n", "doc_id", "pos")).alias("leader"))
-        led = lists.alias("b").join(leaders.select("shingle", "leader.*").alias("a"), "shingle").where("a.doc_id <> b.doc_id")
-        links = _verified(led.where(_may_link("a", "b")).select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")), entries, texts, frequent)
+        # Other texts under the leader's id stay in the list: what links with them may not be listed with the leader elsewhere.
+        led = lists.alias("b").join(leaders.select("shingle", "leader.*").alias("a"), "shingle").where("(a.doc_id, a.n, a.pos) <> (b.doc_id, b.n, b.pos)")
+        links = _verified(led.where(_may_link("a", "b") & (F.col("a.doc_id") != F.col("b.doc_id"))).select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")), entries, texts, frequent)
         found = links if found is None else found.unionByName(links)
         known = connected_components(found).withColumnRenamed("node", "doc_id")
         rest = led.select("b.*").join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -233,9 +234,9 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     usable = described.where("n > 0 and doc_id is not null")
     same = usable.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     copies = usable.select("doc_id", "set_key").join(same, "set_key").where("doc_id <> first_id")
-    copies = stored(copies.select(F.col("doc_id").alias("u"), F.col("first_id").alias("v")), "shingle-copies")
-    distinct = usable.join(copies.select(F.col("u").alias("doc_id")), "doc_id", "left_anti")
-    links = _links(texts, distinct, frequent).unionByName(copies)
+    copies = stored(copies.select(F.col("doc_id").alias("u"), F.col("first_id").alias("v"), "set_key"), "shingle-copies")
+    distinct = usable.join(copies.select(F.col("u").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_anti")
+    links = _links(texts, distinct, frequent).unionByName(copies.drop("set_key"))
     components = connected_components(links).withColumnRenamed("node", "doc_id")
     return described.select("doc_id", F.col("n").alias("n_shingles")).join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -86,6 +86,20 @@ def test_shingle_join_equals_brute_force(spark, words):
     assert {r.doc_id for r in without_near_duplicates(docs).collect()} == set(label.values())
 
 
+def test_shingle_join_of_several_texts_under_one_id_equals_brute_force(spark, words):
+    """Made-up edits of a few texts, dealt out so that most ids have two or three of them."""
+    pick = random.Random(13)
+    base = [" ".join(pick.choices(words, k=60)) for _ in range(25)]
+    rows = [(pick.randrange(70), edited(pick.choice(base), pick.choice([0, 0, 1, 2, 3]), pick, words)) for _ in range(60)]
+    rows += [(k % 70, " ".join(pick.choices(words, k=60))) for k in range(60)] + rows[:5]
+    sets = [(k, {tuple(text.split()[j: j + 5]) for j in range(56)}) for k, text in rows]
+    links = [(a, b) for (a, x), (b, y) in itertools.combinations(sets, 2) if a != b and 100 * len(x & y) >= 80 * len(x | y)]
+    label = smallest_reachable({k for k, _ in rows}, links)
+    found = near_duplicate_components(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(found) == len(rows) and len(set(label.values())) > 10
+    assert {(r.doc_id, r.component_id) for r in found} == set(label.items())
+
+
 def test_line_dedup_removes_later_matches(spark):
     line = "the quick brown fox jumps over a lazy dog again"
     near = "the quick brown fox jumps over a lazy dog today again"
@@ -151,6 +165,14 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[k].n_links == 0 and found[k].kept for k in range(900, 905))
 
 
+def test_vectors_in_repeated_rows_and_under_one_id(spark):
+    near = [1.0, 0.1, 0.0]
+    rows = [(1, [1.0, 0.0, 0.0]), (1, [1.0, 0.0, 0.0]), (2, near), (2, near), (2, [0.0, 0.0, 1.0]), (3, [-0.0, 0.0, 2.0]), (4, near), (None, near), (5, [0.0, 1.0, 0.0])]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id) for r in found) == [
+        (0, 0, None), (1, 2, 1), (1, 2, 1), (2, 1, 1), (2, 2, 1), (2, 2, 1), (3, 1, 1), (4, 2, 1), (5, 0, 5)]
+
+
 def test_automaton_equals_library(spark, words):
     path = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_FILE)
     library, own = Tokenizer.from_file(path), automaton(path)
