@@ -197,11 +197,13 @@ def _links(texts: DataFrame, entries: DataFrame, frequent: np.ndarray) -> DataFr
         shared = lists.groupBy("doc_id").agg(F.count("*").alias("shared"))
         leaders = lists.join(shared, "doc_id").groupBy("shingle").agg(F.max(F.struct("shared", "n", "doc_id", "pos")).alias("leader"))
         # Other texts under the leader's id stay in the list: what links with them may not be listed with the leader elsewhere.
-        led = lists.alias("b").join(leaders.select("shingle", "leader.*").alias("a"), "shingle").where("(a.doc_id, a.n, a.pos) <> (b.doc_id, b.n, b.pos)")
+        led = lists.select("shingle", F.struct("doc_id", "n", "pos").alias("b")).join(
+            leaders.select("shingle", F.struct("leader.doc_id", "leader.n", "leader.pos").alias("a")), "shingle").where("a <> b")
+        led = stored(led, "shingle-led")
         links = _verified(led.where(_may_link("a", "b") & (F.col("a.doc_id") != F.col("b.doc_id"))).select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")), entries, texts, frequent)
         found = links if found is None else found.unionByName(links)
         known = connected_components(found).withColumnRenamed("node", "doc_id")
-        rest = led.select("b.*").join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        rest = led.select("shingle", "b.*").join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         rest = stored(rest, "shingle-rest")
         open_lists = rest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where("low < high")
         entries_left, pairs_left = open_lists.agg(F.sum("members"), F.sum(F.col("members") * F.col("members") / 2)).first()
