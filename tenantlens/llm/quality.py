@@ -13,15 +13,17 @@ repetition of words and of five-word runs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.llm.toxicity import held_out, labelled_sample
+from tenantlens.llm.toxicity import held_out
 from tenantlens.llm.wordhash import shingle_hashes, text_slices, word_hashes
 
 KEEP_SCORE = 0.7
@@ -29,11 +31,9 @@ KEEP_SCORE = 0.7
 
 @dataclass(frozen=True)
 class RankingSettings:
-    """Training settings; ``rows_per_label`` bounds the labelled texts that are used."""
+    """Training settings: Newton steps, and the penalty on squared weights."""
 
-    rows_per_label: int = 5000
-    pairs: int = 60_000
-    steps: int = 400
+    steps: int = 20
     l2: float = 1e-4
 
 
@@ -92,44 +92,105 @@ def _standard(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> n
     return np.column_stack([z, np.abs(z), np.maximum(z - 1, 0), np.maximum(-z - 1, 0)])
 
 
+#: Strengths at which the odds against all opponents are worked out; between them they are interpolated.
+_GRID = np.linspace(-35, 35, 1401)
+
+#: Adds up ``measure(features, labels)`` over all labelled texts.
+Total = Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray]], np.ndarray]
+
+
+def _strength_at(total: Total, strength: Callable[[np.ndarray], np.ndarray], rank: int) -> float:
+    """The strength that ``rank`` texts fall below, found by counting below ever closer borders."""
+    low, high = -1e4, 1e4
+    for _ in range(4):
+        edges = np.linspace(low, high, 1001)
+        below = total(lambda features, labels: np.searchsorted(np.sort(strength(features)), edges).astype(float))
+        at = min(int(np.searchsorted(below, rank, "right")), len(edges) - 1)
+        low, high = edges[max(at - 1, 0)], edges[at]
+    return float(low)
+
+
+def _rank(total: Total, settings: RankingSettings) -> QualityModel:
+    """Fit strengths to all pairs of a better and a poorer text.
+
+    A text's part in the loss depends on its own strength and on how many opponents have
+    which strength. So each step counts strengths first and then adds up slopes, and all
+    pairs count without being made.
+    """
+    moments = total(lambda features, labels: np.concatenate([[np.sum(labels == 0), np.sum(labels == 1)], features.sum(0), (features**2).sum(0)]))
+    counts, (sums, squares) = moments[:2], np.split(moments[2:], 2)
+    texts = max(counts.sum(), 1)
+    centre = sums / texts
+    spread = np.sqrt(np.maximum(squares / texts - centre**2, 0)) + 1e-6
+    weights = np.zeros(_standard(centre[None], centre, spread).shape[1])
+    if not counts.all():
+        return QualityModel(centre, spread, weights, 0.0)
+    by_label = total(lambda features, labels: np.stack([_standard(features[labels == k], centre, spread).sum(0) for k in (0, 1)]))
+    middle = (by_label / counts[:, None]).mean(0)
+    loses = 1 / (1 + np.exp(_GRID[:, None] - _GRID))
+    for _ in range(settings.steps):
+        def strengths(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+            place = np.rint((np.clip((_standard(features, centre, spread) - middle) @ weights, -35, 35) + 35) * 20).astype(int)
+            return np.stack([np.bincount(place[labels == k], minlength=len(_GRID)) for k in (0, 1)]).astype(float)
+
+        poorer, better = total(strengths) / counts[:, None]
+        pull = np.stack([loses.T @ better, -(loses @ poorer)])
+        curve = np.stack([(loses * (1 - loses)) @ rivals for rivals in (better, poorer)])
+
+        def slopes(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+            found = np.zeros((len(weights) + 1, len(weights)))
+            for k in (0, 1):
+                x = _standard(features[labels == k], centre, spread) - middle
+                strength = x @ weights
+                found[0] += np.interp(strength, _GRID, pull[k]) @ x / counts[k]
+                found[1:] += (x.T * np.interp(strength, _GRID, curve[k])) @ x / counts[k]
+            return found
+
+        gradient, *bend = total(slopes)
+        # Twice the bend of the single texts is at least that of their pairs, so a step never goes too far.
+        weights = weights - np.linalg.solve(2 * np.array(bend) + settings.l2 * np.eye(len(weights)), gradient + settings.l2 * weights)
+    # The border cuts off as large a share of the texts as is labelled poorer.
+    highest_cut, lowest_kept = (_strength_at(total, lambda features: _standard(features, centre, spread) @ weights, int(counts[0]) - k) for k in (1, 0))
+    return QualityModel(centre, spread, weights, highest_cut + (counts[1] / texts) * (lowest_kept - highest_cut))
+
+
 def train_ranking(features: np.ndarray, labels: np.ndarray, settings: RankingSettings = RankingSettings()) -> QualityModel:
-    """Fit strengths to pairs of a better and a poorer text.
+    """Fit strengths to texts at hand, labelled 1 (better) or 0 (poorer).
 
     Without texts of both labels every text has the same strength, just above the border.
     """
-    better, poorer = (np.flatnonzero(labels == k) for k in (1, 0))
-    if not len(features):
-        features = np.zeros((1, features.shape[1]))
-    centre, spread = np.median(features, 0), features.std(0) + 1e-6
-    x = _standard(features, centre, spread)
-    weights = np.zeros(x.shape[1])
-    if not len(better) or not len(poorer):
-        return QualityModel(centre, spread, weights, 0.0)
-    pick = np.random.default_rng(11)
-    difference = x[pick.choice(better, settings.pairs)] - x[pick.choice(poorer, settings.pairs)]
-    first, second = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, settings.steps + 1):
-        lost = 1 / (1 + np.exp(np.clip(difference @ weights, -35, 35)))
-        gradient = -(lost @ difference) / len(difference) + settings.l2 * weights
-        first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient**2
-        weights -= 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    strength = x @ weights
-    # The border cuts off as large a share of the sample as is labelled poorer.
-    return QualityModel(centre, spread, weights, float(np.quantile(strength, len(poorer) / len(labels))))
+    return _rank(lambda measure: measure(features, labels), settings)
 
 
 def fit(docs: DataFrame, labels: DataFrame, settings: RankingSettings = RankingSettings()) -> QualityModel:
-    """Train on labelled documents: ``labels`` has doc_id and quality (1 better, 0 poorer; other values are ignored)."""
+    """Train on all labelled documents: ``labels`` has doc_id and quality (1 better, 0 poorer; other values are ignored).
+
+    Features are joined with the labels, so no text is moved, and stay on the executors; only sums leave them.
+    """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [row.tobytes() for row in text_features(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column("label")], ["features", "label"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "features"])
 
-    rows = labelled_sample(docs, labels, "quality", settings.rows_per_label).mapInArrow(describe, "features binary, label int").toArrow()
-    known = sorted(zip(rows.column("features").to_pylist(), rows.column("label").to_pylist()))
+    described = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(describe, "doc_id long, features binary")
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("label")).where("label in (0, 1)")
+    rows = described.join(known, "doc_id").select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     width = text_features(pa.array([""])).shape[1]
-    features = np.frombuffer(b"".join(f for f, _ in known)).reshape(-1, width)
-    return train_ranking(features, np.array([label for _, label in known], int), settings)
+
+    def total(measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (measure(np.frombuffer(b"".join(batch.column("features").to_pylist())).reshape(-1, width), batch.column("label").to_numpy()) for batch in batches)
+            found = reduce(np.add, parts, 0.0)
+            if np.ndim(found):
+                yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()], pa.binary())], ["sums"])
+
+        none = measure(np.zeros((0, width)), np.zeros(0, int))
+        return sum((np.frombuffer(row.sums).reshape(none.shape) for row in rows.mapInArrow(add_up, "sums binary").collect()), none)
+
+    try:
+        return _rank(total, settings)
+    finally:
+        rows.unpersist()
 
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -21,7 +21,8 @@ from tenantlens.llm.fingerprints import likeness, text_fingerprints, with_finger
 from tenantlens.llm.line_dedup import without_repeated_lines
 from tenantlens.llm.packing import pack_documents, plan_sequences
 from tenantlens.llm.pii import find_personal_data, mask_text, personal_data, without_personal_data
-from tenantlens.llm.quality import text_features, train_ranking
+from tenantlens.llm.quality import fit as fit_quality
+from tenantlens.llm.quality import quality_scores, text_features, train_ranking
 from tenantlens.llm.shingle_join import near_duplicate_components, without_near_duplicates
 from tenantlens.llm.token_coder import BLOCK_IDS, decode_ids, encode_ids
 from tenantlens.llm.token_files import read_token_files, write_token_files
@@ -150,6 +151,14 @@ def test_quality_ranks_repetition_lower(words):
     assert np.isfinite(train_ranking(features[:0], labels[:0]).scores(text_features(pa.array([None, ""])))).all()
 
 
+def test_quality_border_counts_every_labelled_text(spark, words):
+    pick = random.Random(4)
+    docs = spark.createDataFrame([(k, " ".join(pick.choices(words, k=pick.randint(20, 60)))) for k in range(9000)], DOCS)
+    labels = spark.createDataFrame([(k, int(k % 20 > 0)) for k in range(9000)], "doc_id long, quality int")
+    scores = [r.score for r in quality_scores(docs, fit_quality(docs, labels)).collect()]
+    assert abs(np.mean(np.array(scores) < 0.7) - 0.05) < 0.002
+
+
 def test_vector_links_equal_brute_force(spark):
     make = np.random.default_rng(5)
     base = make.normal(size=(40, 16))
