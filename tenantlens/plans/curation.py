@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.plans import catalog, directory, gateway
 from tenantlens.session import scratch_dir
-from tenantlens.sources.sinks import promote_tables, upsert, with_earlier_snapshots, write_new_version
+from tenantlens.sources.sinks import TABLE_COMPRESSION, promote_tables, upsert, with_earlier_snapshots, write_new_version
 from tenantlens.sources.tables import read_feed, read_feed_files, read_table
 
 PARTITIONED_BY_DATE = dict.fromkeys(
@@ -31,7 +31,7 @@ def write_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
     paths = {}
     for name, df in tables.items():
         path = f"{root.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("compression", TABLE_COMPRESSION)
         if name in PARTITIONED_BY_DATE:
             writer = writer.partitionBy(PARTITIONED_BY_DATE[name]).option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
