@@ -4,7 +4,8 @@ A page is a JSON text whose items field lists entities. Fields come and go over
 and a field can change its type. So pages are parsed as variant values, the type of
 each field is taken from all pages of the feed, and every record is then read with
 that one schema. Pages are read twice, once for the types and once for the records,
-which moves no text between tasks.
+which moves no text between tasks. Rejected pages are counted on the way; only feeds
+that have any are read a third time, to set them aside.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import re
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,16 +23,18 @@ from tenantlens.operators.schemas import common_type
 
 #: Where pages list their items, unless it is ``value``.
 ITEMS_FIELDS = {"activity_events": "activityEventEntities"}
+REJECTED_SCHEMA = "feed string, source_file string, page string, reason string"
 REPORT_SCHEMA = "Feed string, Field string, Records bigint, FirstDate date, LastDate date"
 
 
-def page_items(pages: DataFrame, items_field: str = "value") -> tuple[DataFrame, DataFrame]:
+def page_items(pages: DataFrame, items_field: str = "value", seen: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """(items, rejected) of page texts ``pages`` (source_file, page).
 
     Items are source_file, page_pos (place in the page's list, from 0) and item, a
     variant. Null items are left out. A page that is not valid JSON, lacks a list under
     ``items_field`` or lists something else than objects gives no items; it is rejected
-    whole, as source_file, page and reason.
+    whole, as source_file, page and reason. ``seen`` gets the number of rejected pages,
+    as ``rejected``, from the first action that reads all items.
     """
     parsed = pages.select("source_file", "page", F.try_parse_json("page").alias("json"))
     parsed = parsed.withColumn("items", F.try_variant_get("json", f"$.{items_field}", "array<variant>"))
@@ -39,7 +42,8 @@ def page_items(pages: DataFrame, items_field: str = "value") -> tuple[DataFrame,
     reason = (F.when(F.col("json").isNull(), "not valid JSON").when(F.col("items").isNull(), f"no list {items_field}")
               .when(F.exists("items", lambda item: ~F.is_variant_null(item) & ~is_object(item)), "an item is not an object"))
     parsed = parsed.withColumn("reason", reason)
-    items = parsed.where("reason is null").select("source_file", F.posexplode("items").alias("page_pos", "item"))
+    counted = parsed.observe(seen, F.count("reason").alias("rejected")) if seen else parsed
+    items = counted.where("reason is null").select("source_file", F.posexplode("items").alias("page_pos", "item"))
     return items.where(~F.is_variant_null("item")), parsed.where("reason is not null").select("source_file", "page", "reason")
 
 
@@ -97,16 +101,17 @@ def consolidate_feeds(spark: SparkSession, pages: Mapping[str, DataFrame], targe
     that could not be read are set aside in ``target/rejected_pages``. None of
     them may exist yet.
     """
-    reports, rejects = [], []
+    reports, rejects = [], [spark.createDataFrame([], REJECTED_SCHEMA)]
     for feed, texts in pages.items():
-        items, rejected = page_items(texts, ITEMS_FIELDS.get(feed, "value"))
+        seen = Observation()
+        items, rejected = page_items(texts, ITEMS_FIELDS.get(feed, "value"), seen)
         sent = sent_fields(items)
         fields = common_type(T.StructType.fromDDL(declared[feed]), sent) if feed in (declared or {}) else sent
         table = typed_records(items, _without_void(fields))
         table.write.parquet(f"{target}/{feed}")
-        rejects.append(rejected.select(F.lit(feed).alias("feed"), "*"))
+        if seen.get["rejected"]:
+            rejects.append(rejected.select(F.lit(feed).alias("feed"), "*"))
         if sent.fields:
             reports.append(field_report(feed, spark.read.schema(table.schema).parquet(f"{target}/{feed}"), sent.names))
-    if rejects:
-        reduce(DataFrame.unionByName, rejects).write.parquet(f"{target}/rejected_pages")
+    reduce(DataFrame.unionByName, rejects).write.parquet(f"{target}/rejected_pages")
     return reduce(DataFrame.unionByName, reports) if reports else spark.createDataFrame([], REPORT_SCHEMA)

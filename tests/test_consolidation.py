@@ -41,6 +41,22 @@ def test_fields_that_come_go_and_change_type_make_one_table(spark, scratch):
     assert [(r.feed, r.page) for r in spark.read.parquet(f"{scratch}/feeds/rejected_pages").collect()] == [("users", "cut off")]
 
 
+def test_pages_are_read_a_third_time_only_to_set_some_aside(spark, scratch):
+    read = {}
+    def counted(name, *pages):
+        read[name] = spark.sparkContext.accumulator(0)
+        def count(batches):
+            for batch in batches:
+                read[name].add(batch.num_rows)
+                yield batch
+        return _pages(spark, *pages).mapInArrow(count, "source_file string, page string")
+
+    good = (OLD, {"value": [{"id": "a"}]})
+    consolidate_feeds(spark, {"good": counted("good", good), "cut": counted("cut", good, (NEW, "cut off"))}, f"{scratch}/feeds").collect()
+    assert {name: count.value for name, count in read.items()} == {"good": 2, "cut": 6}
+    assert [(r.feed, r.page) for r in spark.read.parquet(f"{scratch}/feeds/rejected_pages").collect()] == [("cut", "cut off")]
+
+
 def test_union_of_days_with_other_columns_and_types(spark):
     monday = spark.createDataFrame([(1, 5, (1, "x"), [1])], "id int, size int, owner struct<rank:int,name:string>, days array<int>")
     tuesday = spark.createDataFrame([(2**40, None, 0.5, True), (2**40, None, 0.5, True)], "id bigint, owner struct<name:string,mail:string>, size double, live boolean")
