@@ -11,19 +11,24 @@ rules out nearly all others, since it changes by at most one bit for each word t
 only one line has. What remains is verified on the words themselves.
 
 One match is enough to remove a line. So each line is first compared with the most
-repeated line among those that share one of its rarest words, which is the line that
-edited copies were made from. Lines that match it are settled, and the join only looks
+repeated line among those that share one of its rarest words, if they are many: that is
+the line that edited copies were made from. Lines that match it are settled, and the join only looks
 for matches of the others: a large group of near copies makes few pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.llm.scratch import stored
+from tenantlens.llm.wordhash import distinct_values, mix, text_slices, word_hashes
 
 #: Smaller sets of words match equal sets only, which grouping brings together without the join.
 LEAST_JOINED = 4
@@ -31,9 +36,15 @@ LEAST_JOINED = 4
 COUNTERS = 1 << 16
 #: Parity bits of a line: 64 in the first column, or 256 in all four for lines with more than this many words.
 PARITY, SHORT_LINE = ["parity0", "parity1", "parity2", "parity3"], 100
+#: Columns that are equal for lines with equal sets of words.
+LINE = ["key", "n", *PARITY]
+#: White space beyond ASCII.
+WIDE_SPACE = "\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words of a line, rarest first, under which it can lead others, and under which it looks for a leader.
 #: The latter are more, since every edit may bring in a rare word of its own.
 LEADING_WORDS, LED_WORDS = 3, 8
+#: A word has a leader if it is among the rarest of at least this many lines. Fewer lines make few pairs.
+LED_LINES = 32
 
 
 def _words(text: Column) -> Column:
@@ -45,41 +56,68 @@ def _counter(value: Column) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(COUNTERS)).cast("int")
 
 
-def _rarity(docs: DataFrame) -> Column:
-    """A table of bytes, one for each counter: the logarithm of how often its words occur in all documents."""
-    words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
-    table = bytearray(COUNTERS)
-    for row in words.groupBy(_counter(F.col("word")).alias("counter")).count().toLocalIterator():  # at most one row a counter
-        table[row.counter] = min(127, 1 + int(3 * math.log2(row["count"])))
-    return F.lit(table)
-
-
 def _lines(docs: DataFrame) -> DataFrame:
     """(doc_id, place, line) of all lines."""
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
 
 
-def _described(docs: DataFrame, rarity: Column) -> DataFrame:
+def _hashed_lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For some lower-case texts at a time: row and place of each line, hashes of all words, and their number in each line."""
+    for first, data, offsets in text_slices(pc.replace_substring_regex(texts, f"[{WIDE_SPACE}]", " ")):
+        breaks = np.flatnonzero(data == ord("\n"))
+        own = np.bincount(np.searchsorted(offsets, breaks, "right") - 1, minlength=len(offsets) - 1) + 1
+        rows = np.repeat(np.arange(len(own)), own)
+        places = np.arange(len(rows)) - (np.cumsum(own) - own)[rows]
+        starts = offsets[:-1][rows]
+        starts[places > 0] = breaks + 1
+        yield first + rows, places, *word_hashes(data, np.append(starts, len(data)))
+
+
+def _rarity(texts: DataFrame) -> np.ndarray:
+    """One number for each counter: the logarithm of how often its words occur in all texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, _, words, _ in _hashed_lines(batch.column("text")):
+                total += np.bincount((words % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"counter": used.astype(np.int32), "n": total[used]})
+
+    table = np.zeros(COUNTERS, np.uint64)
+    counters = texts.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    for row in counters.toLocalIterator():  # at most one row a counter
+        table[row.counter] = min(127, 1 + int(3 * math.log2(row.n)))
+    return table
+
+
+def _described(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
     """Each line that has words: (doc_id, place, key, n, four parity columns, prefix)."""
-    def ranked(word: Column) -> Column:
-        """Rarity in the leading bits, a hash of the word in the others."""
-        hashed = F.xxhash64(word)
-        frequent = F.ascii(F.substring(rarity, F.pmod(hashed, F.lit(COUNTERS)).cast("int") + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(frequent.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
-
-    lines = _lines(docs).select("doc_id", "place", F.array_distinct(F.transform(_words(F.col("line")), ranked)).alias("words"))
-    lines = lines.where(F.size("words") > 0).withColumn("words", F.sort_array("words"))
-    n = F.size("words")
-    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
-    parity_of = lambda words: F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
-
-    def parity(part: int) -> Column:
-        own = F.filter("words", lambda word: F.shiftright(word, 6).bitwiseAND(F.lit(3)) == part)
-        return F.when(n > SHORT_LINE, parity_of(own)).otherwise(F.lit(0).cast("long") if part else parity_of("words"))
-
-    # Half of the hash is enough to bring lines together; a false meeting is found out like any other.
-    prefix = F.transform(F.slice("words", F.lit(1), n - F.floor((4 * n + 4) / 5).cast("int") + 1), lambda word: F.hash(word))
-    return lines.select("doc_id", "place", F.xxhash64("words").alias("key"), n.alias("n"), *(parity(k).alias(name) for k, name in enumerate(PARITY)), prefix.alias("prefix"))
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, places, words, counts in _hashed_lines(batch.column("text")):
+                # Rarity in the leading bits, a hash of the word in the others.
+                ranked = rarity[(words % np.uint64(COUNTERS)).astype(np.int64)] << np.uint64(56) | words >> np.uint64(8)
+                values, counts = distinct_values(ranked, counts)
+                rows, places, n = rows[counts > 0], places[counts > 0], counts[counts > 0]
+                if not len(n):
+                    continue
+                begins = np.cumsum(n) - n
+                key = mix(np.add.reduceat(mix(values), begins) + n.astype(np.uint64))
+                bit, part = np.uint64(1) << (values & np.uint64(63)), values >> np.uint64(6) & np.uint64(3)
+                parts = [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), begins) for k in range(4)]
+                all_parts = parts[0] ^ parts[1] ^ parts[2] ^ parts[3]
+                parity = [np.where(n > SHORT_LINE, own, np.uint64(0) if k else all_parts) for k, own in enumerate(parts)]
+                # Half of the hash is enough to bring lines together; a false meeting is found out like any other.
+                indexed = n - (4 * n + 4) // 5 + 1
+                prefix = values[np.arange(len(values)) - np.repeat(begins, n) < np.repeat(indexed, n)].astype(np.uint32).view(np.int32)
+                ends = np.concatenate([[0], np.cumsum(indexed)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(rows)), pa.array(places.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(n.astype(np.int32)),
+                     *(pa.array(own.view(np.int64)) for own in parity), pa.ListArray.from_arrays(pa.array(ends), pa.array(prefix))],
+                    ["doc_id", "place", *LINE, "prefix"])
+
+    parities = ", ".join(f"{name} long" for name in PARITY)
+    return texts.mapInArrow(describe, f"doc_id long, place int, key long, n int, {parities}, prefix array<int>")
 
 
 def _apart(a: str, b: str) -> Column:
@@ -93,8 +131,9 @@ def _apart(a: str, b: str) -> Column:
 def _may_match(a: str, b: str) -> Column:
     """Whether sizes and parities allow a similarity of 0.8, and a is the earlier line. A negative b.n allows none."""
     n, m = F.abs(f"{a}.n"), F.col(f"{b}.n")
-    earlier = F.struct(f"{a}.doc_id", f"{a}.place") < F.struct(f"{b}.doc_id", f"{b}.place")
-    return (9 * _apart(a, b) <= n + m) & (5 * n >= 4 * m) & (5 * m >= 4 * n) & earlier
+    doc, other = F.col(f"{a}.doc_id"), F.col(f"{b}.doc_id")
+    earlier = (doc < other) | ((doc == other) & (F.col(f"{a}.place") < F.col(f"{b}.place")))
+    return earlier & (5 * n >= 4 * m) & (5 * m >= 4 * n) & (9 * _apart(a, b) <= n + m)
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -114,21 +153,21 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _led(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Lines (doc_id, place) that match the most repeated line under one of their rarest words."""
+    """Lines (doc_id, place) that match the most repeated line under one of their rarest words, if many lines share it."""
     def under(words: int, *more: str) -> DataFrame:
         return distinct.select("doc_id", "place", "n", *PARITY, *more, F.explode(F.slice("prefix", 1, words)).alias("word"))
 
-    leaders = under(LEADING_WORDS, "copies").groupBy("word").agg(F.min(F.struct((-F.col("copies")).alias("order"), "doc_id", "place", "n", *PARITY)).alias("leader"))
-    pairs = leaders.select("word", "leader.*").alias("a").join(under(LED_WORDS).alias("b"), "word").where(_may_match("a", "b"))
+    first = F.min(F.struct((-F.col("copies")).alias("order"), "doc_id", "place", "n", *PARITY)).alias("leader")
+    leaders = under(LEADING_WORDS, "copies").groupBy("word").agg(first, F.count("*").alias("lines")).where(F.col("lines") >= LED_LINES)
+    # Their size is known once they are written: while they are few, they are sent to the lines, which then stay in place.
+    leaders = stored(leaders.select("word", "leader.*"), "line-leaders")
+    pairs = leaders.alias("a").join(under(LED_WORDS).alias("b"), "word").where(_may_match("a", "b"))
     nearest = F.min(F.struct(_apart("a", "b").alias("apart"), F.struct("a.doc_id", "a.place").alias("first"))).alias("nearest")
     return _verified(docs, pairs.groupBy(F.struct("b.doc_id", "b.place").alias("later")).agg(nearest).select("nearest.first", "later"))
 
 
-def _similar(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def _similar(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """First occurrences (doc_id, place) of lines that match the first occurrence of an earlier, different line."""
-    distinct = lines.where(F.col("n") >= LEAST_JOINED).groupBy("key", "n", *PARITY).agg(
-        F.min(F.struct("doc_id", "place")).alias("at"), F.any_value("prefix").alias("prefix"), F.count("*").alias("copies"))
-    distinct = stored(distinct.select("at.*", "n", *PARITY, "prefix", "copies"), "line-sets")
     led = stored(_led(docs, distinct), "line-led")
     # Settled lines can still match later ones. Their size is made negative, so that both sides of the join read one shuffle.
     marked = distinct.join(led.withColumn("settled", F.lit(True)), ["doc_id", "place"], "left")
@@ -143,13 +182,15 @@ def _similar(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, place) of every line that matches an earlier line. ``docs`` has doc_id (bigint) and text."""
-    lines = stored(_described(docs, _rarity(docs)), "lines")
-    line = ["key", "n", *PARITY]
-    firsts = lines.groupBy(line).agg(F.min(F.struct("doc_id", "place")).alias("at")).select(*line, "at.*")
-    similar = _similar(docs, lines).withColumn("similar", F.lit(True))
-    firsts = firsts.join(similar, ["doc_id", "place"], "left").select(*line, F.struct("doc_id", "place").alias("at"), "similar")
-    return lines.join(firsts, line).where(F.col("similar") | (F.struct("doc_id", "place") != F.col("at"))).select("doc_id", "place")
+    """(doc_id, place) of every line that matches an earlier line, some of them twice. ``docs`` has doc_id (bigint) and text."""
+    texts = docs.select("doc_id", F.lower("text").alias("text"))
+    lines = stored(_described(texts, _rarity(texts)), "lines")
+    sets = lines.groupBy(LINE).agg(F.min(F.struct("doc_id", "place")).alias("at"), F.any_value("prefix").alias("prefix"), F.count("*").alias("copies"))
+    sets = stored(sets.select("at.*", *LINE, "prefix", "copies"), "line-sets")
+    # All copies but the first go, whether or not the first does.
+    copied = stored(sets.where("copies > 1").select(*LINE, F.struct("doc_id", "place").alias("at")), "line-copied")
+    copies = lines.join(copied, LINE).where(F.struct("doc_id", "place") != F.col("at")).select("doc_id", "place")
+    return copies.unionByName(_similar(docs, sets.where(F.col("n") >= LEAST_JOINED)))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

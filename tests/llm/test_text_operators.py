@@ -18,7 +18,7 @@ from tenantlens.llm.bpe_automaton import automaton, encode_documents
 from tenantlens.llm.components import connected_components
 from tenantlens.llm.embedding_dups import near_duplicate_vectors
 from tenantlens.llm.fingerprints import likeness, text_fingerprints, with_fingerprints
-from tenantlens.llm.line_dedup import without_repeated_lines
+from tenantlens.llm.line_dedup import _hashed_lines, without_repeated_lines
 from tenantlens.llm.packing import pack_documents, plan_sequences
 from tenantlens.llm.pii import find_personal_data, mask_text, personal_data, without_personal_data
 from tenantlens.llm.quality import fit as fit_quality
@@ -109,6 +109,14 @@ def test_line_dedup_removes_later_matches(spark):
     assert found == {1: f"{line}\nshort one", 2: "first own line of this text", 3: "", 4: None, None: line, 5: ""}
 
 
+def test_lines_are_hashed_by_place_whatever_blanks_they_hold():
+    texts = pa.array(["one two\n\none\u2003two", "", "\n", "two\u00a0one\n"])
+    (rows, places, words, counts), = _hashed_lines(texts)
+    assert list(zip(rows.tolist(), places.tolist(), counts.tolist())) == [
+        (0, 0, 2), (0, 1, 0), (0, 2, 2), (1, 0, 0), (2, 0, 0), (2, 1, 0), (3, 0, 2), (3, 1, 0)]
+    assert words[:2].tolist() == words[2:4].tolist() == words[:3:-1].tolist()
+
+
 def test_line_dedup_of_short_and_odd_lines_equals_brute_force(spark, words):
     pick = random.Random(11)
     gaps = [" ", "  ", "\t", "\u00a0", "\u3000", "\r"]
