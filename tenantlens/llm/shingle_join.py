@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlens.llm.components import connected_components
@@ -184,18 +184,22 @@ def _index_lists(entries: DataFrame) -> DataFrame:
             yield waiting
 
     rows = entries.select(F.explode(F.arrays_zip("prefix", F.sequence(F.lit(0), F.size("prefix") - 1).alias("pos"))).alias("entry"), "doc_id", F.col("n").cast("int").alias("n"))
-    rows = rows.select(F.col("entry.prefix").alias("shingle"), "doc_id", "n", F.col("entry.pos").alias("pos"))
-    return rows.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(drop_lone, "shingle long, doc_id long, n int, pos int")
+    # Size and position travel as one number, which makes the largest shuffle of the join smaller.
+    both = F.shiftleft(F.col("n").cast("long"), 32).bitwiseOR(F.col("entry.pos").cast("long")).alias("n_pos")
+    rows = rows.select(F.col("entry.prefix").alias("shingle"), "doc_id", both)
+    lists = rows.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(drop_lone, "shingle long, doc_id long, n_pos long")
+    return lists.select("shingle", "doc_id", F.shiftright("n_pos", 32).cast("int").alias("n"), F.col("n_pos").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("pos"))
 
 
 def _links(texts: DataFrame, entries: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Links (u, v) that connect whatever the exact join connects."""
     lists = stored(_index_lists(entries), "shingle-lists")
+    entries = stored(entries.select("doc_id", "n", "sketch"), "shingle-sketches")  # read in every round, without the shingles
     found, before = None, None
     while True:
         # The text that others were made from shares most of its shingles, its edited copies fewer. It links to most of them.
-        shared = lists.groupBy("doc_id").agg(F.count("*").alias("shared"))
-        leaders = lists.join(shared, "doc_id").groupBy("shingle").agg(F.max(F.struct("shared", "n", "doc_id", "pos")).alias("leader"))
+        shared = F.count("*").over(Window.partitionBy("doc_id")).alias("shared")
+        leaders = lists.select("*", shared).groupBy("shingle").agg(F.max(F.struct("shared", "n", "doc_id", "pos")).alias("leader"))
         # Other texts under the leader's id stay in the list: what links with them may not be listed with the leader elsewhere.
         led = lists.select("shingle", F.struct("doc_id", "n", "pos").alias("b")).join(
             leaders.select("shingle", F.struct("leader.doc_id", "leader.n", "leader.pos").alias("a")), "shingle").where("a <> b")
