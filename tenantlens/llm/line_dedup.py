@@ -19,105 +19,91 @@ for matches of the others: a large group of near copies makes few pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.llm.scratch import stored
-from tenantlens.llm.wordhash import distinct_values, mix, text_slices, word_hashes
 
 #: Smaller sets of words match equal sets only, which grouping brings together without the join.
 LEAST_JOINED = 4
-#: Counters for word frequencies, over all documents, and for documents to look at again.
+#: Counters for word frequencies, over all documents.
 COUNTERS = 1 << 16
+#: Bits of the map of lines to look at again. It has at most 8 MB, however many lines there are.
+MAP_BITS = 1 << 26
 #: Parity bits of a line: 64 in the first column, or 256 in all four for lines with more than this many words.
 PARITY, SHORT_LINE = ["parity0", "parity1", "parity2", "parity3"], 100
 #: Columns that are equal for lines with equal sets of words.
 LINE = ["key", "n", *PARITY]
-#: White space beyond ASCII.
-WIDE_SPACE = "\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+#: White space other than blanks and line ends: all of it, and what there is of it in ASCII.
+OTHER_SPACE, ASCII_SPACE = r"(?U)[\s&&[^ \n]]", "\t\v\f\r"
 #: Words of a line, rarest first, under which it can lead others, and under which it looks for a leader.
 #: The latter are more, since every edit may bring in a rare word of its own.
 LEADING_WORDS, LED_WORDS = 3, 8
 #: A word has a leader if it is among the rarest of at least this many lines. Fewer lines make few pairs.
 LED_LINES = 32
+#: There are at most this many leaders, those of the words in most lines, so that they can be sent to all lines.
+MOST_LEADERS = 200_000
 
 
-def _words(text: Column) -> Column:
-    """Lower-case words between white space of any kind."""
-    return F.array_remove(F.split(F.lower(text), r"(?U)\s+"), "")
+def _plain(text: Column) -> Column:
+    """Lower-case text whose only white space are blanks and line ends."""
+    plain = F.length(text) == F.octet_length(text)
+    for space in ASCII_SPACE:
+        plain &= ~F.contains(text, F.lit(space))
+    # The pattern takes much longer than these tests, which most texts pass.
+    return F.lower(F.when(plain, text).otherwise(F.regexp_replace(text, OTHER_SPACE, " ")))
 
 
-def _counter(value: Column) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(COUNTERS)).cast("int")
+def _lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, place, line) of all lines, in lower case and with blanks between words."""
+    return docs.select("doc_id", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("place", "line"))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, line) of all lines."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+def _hashed_lines(lines: DataFrame) -> DataFrame:
+    """(doc_id, place, words) of lines: the hash of each word, in the order of the text."""
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    return lines.select("doc_id", "place", F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words"))
 
 
-def _hashed_lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For some lower-case texts at a time: row and place of each line, hashes of all words, and their number in each line."""
-    for first, data, offsets in text_slices(pc.replace_substring_regex(texts, f"[{WIDE_SPACE}]", " ")):
-        breaks = np.flatnonzero(data == ord("\n"))
-        own = np.bincount(np.searchsorted(offsets, breaks, "right") - 1, minlength=len(offsets) - 1) + 1
-        rows = np.repeat(np.arange(len(own)), own)
-        places = np.arange(len(rows)) - (np.cumsum(own) - own)[rows]
-        starts = offsets[:-1][rows]
-        starts[places > 0] = breaks + 1
-        yield first + rows, places, *word_hashes(data, np.append(starts, len(data)))
+def _counter(word: Column) -> Column:
+    return word.bitwiseAND(F.lit(COUNTERS - 1)).cast("int")
 
 
-def _rarity(texts: DataFrame) -> np.ndarray:
+def _rarity(docs: DataFrame) -> list[int]:
     """One number for each counter: the logarithm of how often its words occur in all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for _, _, words, _ in _hashed_lines(batch.column("text")):
-                total += np.bincount((words % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"counter": used.astype(np.int32), "n": total[used]})
-
-    table = np.zeros(COUNTERS, np.uint64)
-    counters = texts.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    for row in counters.toLocalIterator():  # at most one row a counter
+    words = docs.select(F.explode(F.split(F.replace(_plain(F.col("text")), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
+    table = [0] * COUNTERS
+    for row in words.groupBy(_counter(F.xxhash64("word")).alias("counter")).agg(F.count("*").alias("n")).toLocalIterator():  # at most one row a counter
         table[row.counter] = min(127, 1 + int(3 * math.log2(row.n)))
     return table
 
 
-def _described(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
+def _parity(values: Column, part: int | None = None) -> Column:
+    """64 bits, each changed by every value that falls on it; only by the values of one of four parts, if it is named."""
+    def change(bits: Column, value: Column) -> Column:
+        own = F.lit(1) if part is None else F.shiftright(value, 6).bitwiseAND(F.lit(3)) == part
+        return bits.bitwiseXOR(F.call_function("shiftleft", own.cast("long"), value.bitwiseAND(F.lit(63)).cast("int")))
+
+    return F.aggregate(values, F.lit(0).cast("long"), change)
+
+
+def _described(docs: DataFrame, rarity: list[int]) -> DataFrame:
     """Each line that has words: (doc_id, place, key, n, four parity columns, prefix)."""
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, places, words, counts in _hashed_lines(batch.column("text")):
-                # Rarity in the leading bits, a hash of the word in the others.
-                ranked = rarity[(words % np.uint64(COUNTERS)).astype(np.int64)] << np.uint64(56) | words >> np.uint64(8)
-                values, counts = distinct_values(ranked, counts)
-                rows, places, n = rows[counts > 0], places[counts > 0], counts[counts > 0]
-                if not len(n):
-                    continue
-                begins = np.cumsum(n) - n
-                key = mix(np.add.reduceat(mix(values), begins) + n.astype(np.uint64))
-                bit, part = np.uint64(1) << (values & np.uint64(63)), values >> np.uint64(6) & np.uint64(3)
-                parts = [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), begins) for k in range(4)]
-                all_parts = parts[0] ^ parts[1] ^ parts[2] ^ parts[3]
-                parity = [np.where(n > SHORT_LINE, own, np.uint64(0) if k else all_parts) for k, own in enumerate(parts)]
-                # Half of the hash is enough to bring lines together; a false meeting is found out like any other.
-                indexed = n - (4 * n + 4) // 5 + 1
-                prefix = values[np.arange(len(values)) - np.repeat(begins, n) < np.repeat(indexed, n)].astype(np.uint32).view(np.int32)
-                ends = np.concatenate([[0], np.cumsum(indexed)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows)), pa.array(places.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(n.astype(np.int32)),
-                     *(pa.array(own.view(np.int64)) for own in parity), pa.ListArray.from_arrays(pa.array(ends), pa.array(prefix))],
-                    ["doc_id", "place", *LINE, "prefix"])
-
-    parities = ", ".join(f"{name} long" for name in PARITY)
-    return texts.mapInArrow(describe, f"doc_id long, place int, key long, n int, {parities}, prefix array<int>")
+    table = F.split(F.lit(",".join(map(str, rarity))), ",").cast("array<long>")
+
+    def ranked(word: Column) -> Column:
+        """Rarity in the leading bits, a hash of the word in the others."""
+        return F.shiftleft(F.coalesce(F.get(table, _counter(word)), F.lit(0).cast("long")), 56).bitwiseOR(F.shiftrightunsigned(word, 8))
+
+    # A condition on the words would have Spark hash them twice.
+    lines = _lines(docs).where(F.trim("line") != "")
+    sets = _hashed_lines(lines).select("doc_id", "place", F.sort_array(F.transform(F.array_distinct("words"), ranked)).alias("values"))
+    n, values = F.size("values"), F.col("values")
+    parity = [F.when(n > SHORT_LINE, _parity(values, k)).otherwise(F.lit(0).cast("long") if k else _parity(values)).alias(name) for k, name in enumerate(PARITY)]
+    # Half of the hash is enough to bring lines together; a false meeting is found out like any other.
+    prefix = F.transform(F.slice(values, F.lit(1), n - F.floor((4 * n + 4) / 5).cast("int") + 1), lambda value: F.shiftright(F.shiftleft(value, 32), 32).cast("int"))
+    return sets.select("doc_id", "place", F.xxhash64("values").alias("key"), n.alias("n"), *parity, prefix.alias("prefix"))
 
 
 def _apart(a: str, b: str) -> Column:
@@ -136,16 +122,28 @@ def _may_match(a: str, b: str) -> Column:
     return earlier & (5 * n >= 4 * m) & (5 * m >= 4 * n) & (9 * _apart(a, b) <= n + m)
 
 
+def _wanted_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(at, words) of the lines whose place ``at`` is in ``wanted``.
+
+    A bitmap of their hashed places is sent to all lines. Few others pass it, so that
+    hardly any text has to move to meet the list of places.
+    """
+    slot = F.pmod(F.xxhash64("at"), F.lit(MAP_BITS))
+    # Bits are set after the places of a part have come together, so that no task holds many parts of few bits.
+    maps = (wanted.select((slot + 1).alias("slot")).select(F.bitmap_bucket_number("slot").alias("part"), F.bitmap_bit_position("slot").alias("bit"))
+            .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    lines = _lines(docs).select(F.struct("doc_id", "place").alias("at"), "line").withColumn("slot", slot + 1)
+    lines = lines.withColumn("part", F.bitmap_bucket_number("slot")).withColumn("bit", F.bitmap_bit_position("slot").cast("int"))
+    byte = F.conv(F.hex(F.substring(F.col("bits"), F.shiftright("bit", 3) + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.call_function("shiftright", byte, F.col("bit").bitwiseAND(F.lit(7))).bitwiseAND(F.lit(1)) == 1
+    found = lines.join(F.broadcast(maps), "part").where(marked).select("at", "line").join(wanted, "at")
+    return found.select("at", F.array_distinct(F.array_remove(F.split("line", " "), "")).alias("words"))
+
+
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Lines (doc_id, place) that have a similarity of 0.8 with the earlier line of a pair (first, later)."""
     pairs = stored(pairs, "line-pairs")
-    ends = pairs.select(F.explode(F.array("first", "later")).alias("at")).distinct()
-    wanted = bytearray(COUNTERS)
-    for row in ends.select(_counter(F.col("at.doc_id")).alias("counter")).distinct().toLocalIterator():  # at most one row a counter
-        wanted[row.counter] = 1
-    some = docs.where(F.substring(F.lit(wanted), _counter(F.col("doc_id")) + 1, F.lit(1)) == F.lit(bytearray(b"\x01")))
-    words = _lines(some).select(F.struct("doc_id", "place").alias("at"), "line").join(ends, "at")
-    words = stored(words.select("at", F.array_distinct(_words(F.col("line"))).alias("words")), "line-words")
+    words = stored(_wanted_lines(docs, pairs.select(F.explode(F.array("first", "later")).alias("at")).distinct()), "line-words")
     both = (pairs.join(words.select(F.col("at").alias("first"), F.col("words").alias("first_words")), "first")
             .join(words.select(F.col("at").alias("later"), F.col("words").alias("later_words")), "later"))
     common = F.size(F.array_intersect("first_words", "later_words"))
@@ -159,9 +157,14 @@ def _led(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
     first = F.min(F.struct((-F.col("copies")).alias("order"), "doc_id", "place", "n", *PARITY)).alias("leader")
     leaders = under(LEADING_WORDS, "copies").groupBy("word").agg(first, F.count("*").alias("lines")).where(F.col("lines") >= LED_LINES)
-    # Their size is known once they are written: while they are few, they are sent to the lines, which then stay in place.
-    leaders = stored(leaders.select("word", "leader.*"), "line-leaders")
-    pairs = leaders.alias("a").join(under(LED_WORDS).alias("b"), "word").where(_may_match("a", "b"))
+    leaders = stored(leaders.select("word", "lines", "leader.*"), "line-leaders")
+    least, number = 0, 0
+    for row in leaders.groupBy(F.floor(F.log2("lines")).alias("level")).count().orderBy(F.desc("level")).collect():  # one row a power of two
+        number += row["count"]
+        if number > MOST_LEADERS:
+            least = 2 << row.level
+            break
+    pairs = F.broadcast(leaders.where(F.col("lines") >= least)).alias("a").join(under(LED_WORDS).alias("b"), "word").where(_may_match("a", "b"))
     nearest = F.min(F.struct(_apart("a", "b").alias("apart"), F.struct("a.doc_id", "a.place").alias("first"))).alias("nearest")
     return _verified(docs, pairs.groupBy(F.struct("b.doc_id", "b.place").alias("later")).agg(nearest).select("nearest.first", "later"))
 
@@ -183,8 +186,7 @@ def _similar(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, place) of every line that matches an earlier line, some of them twice. ``docs`` has doc_id (bigint) and text."""
-    texts = docs.select("doc_id", F.lower("text").alias("text"))
-    lines = stored(_described(texts, _rarity(texts)), "lines")
+    lines = stored(_described(docs, _rarity(docs)), "lines")
     sets = lines.groupBy(LINE).agg(F.min(F.struct("doc_id", "place")).alias("at"), F.any_value("prefix").alias("prefix"), F.count("*").alias("copies"))
     sets = stored(sets.select("at.*", *LINE, "prefix", "copies"), "line-sets")
     # All copies but the first go, whether or not the first does.

@@ -18,7 +18,7 @@ from tenantlens.llm.bpe_automaton import automaton, encode_documents
 from tenantlens.llm.components import connected_components
 from tenantlens.llm.embedding_dups import near_duplicate_vectors
 from tenantlens.llm.fingerprints import likeness, text_fingerprints, with_fingerprints
-from tenantlens.llm.line_dedup import _hashed_lines, without_repeated_lines
+from tenantlens.llm.line_dedup import _hashed_lines, _lines, _wanted_lines, without_repeated_lines
 from tenantlens.llm.packing import pack_documents, plan_sequences
 from tenantlens.llm.pii import find_personal_data, mask_text, personal_data, without_personal_data
 from tenantlens.llm.quality import fit as fit_quality
@@ -109,12 +109,26 @@ def test_line_dedup_removes_later_matches(spark):
     assert found == {1: f"{line}\nshort one", 2: "first own line of this text", 3: "", 4: None, None: line, 5: ""}
 
 
-def test_lines_are_hashed_by_place_whatever_blanks_they_hold():
-    texts = pa.array(["one two\n\none\u2003two", "", "\n", "two\u00a0one\n"])
-    (rows, places, words, counts), = _hashed_lines(texts)
-    assert list(zip(rows.tolist(), places.tolist(), counts.tolist())) == [
+def test_lines_are_hashed_by_place_whatever_blanks_they_hold(spark):
+    texts = ["one two\n\none\u2003two", "", "\n", "two\u00a0one\n"]
+    found = _hashed_lines(_lines(spark.createDataFrame(list(enumerate(texts)), DOCS))).orderBy("doc_id", "place").collect()
+    assert [(r.doc_id, r.place, len(r.words)) for r in found] == [
         (0, 0, 2), (0, 1, 0), (0, 2, 2), (1, 0, 0), (2, 0, 0), (2, 1, 0), (3, 0, 2), (3, 1, 0)]
-    assert words[:2].tolist() == words[2:4].tolist() == words[:3:-1].tolist()
+    words = [word for r in found for word in r.words]
+    assert words[:2] == words[2:4] == words[:3:-1]
+
+
+def test_lines_are_deduplicated_without_python_workers(spark, words):
+    rows = [(k, " ".join(words[k: k + 9])) for k in range(20)] * 2
+    plan = without_repeated_lines(spark.createDataFrame(rows, DOCS).coalesce(1))._jdf.queryExecution().toString()
+    assert "Join" in plan and not any(kind in plan for kind in ("InArrow", "InPandas", "EvalPython"))
+
+
+def test_wanted_lines_are_found_among_many(spark, words):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("One\ttwo one\nnumber "), "id").alias("text"))
+    wanted = docs.where("doc_id % 7 = 0").select(F.struct("doc_id", F.lit(1).alias("place")).alias("at"))
+    found = _wanted_lines(docs, wanted.unionByName(spark.range(1).select(F.struct(F.col("id").alias("doc_id"), F.lit(0).alias("place")).alias("at")))).collect()
+    assert sorted((r["at"].doc_id, r["at"].place, r.words) for r in found) == sorted([(0, 0, ["one", "two"])] + [(k, 1, ["number", str(k)]) for k in range(0, 3000, 7)])
 
 
 def test_line_dedup_of_short_and_odd_lines_equals_brute_force(spark, words):
